@@ -89,7 +89,7 @@ def category(variable: str | Column) -> Column:
     """First run of non-whitespace characters of a compound label, or NULL."""
     v = col_(variable)
     token = F.regexp_extract(v, f"([^{WHITESPACE_CLASS}]+)", 1)
-    return F.when(token != "", token)
+    return F.nullif(token, F.lit(""))
 
 
 def is_standard(variable: str | Column, marker: str = STANDARD_MARKER) -> Column:
@@ -98,7 +98,8 @@ def is_standard(variable: str | Column, marker: str = STANDARD_MARKER) -> Column
 
 
 def nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
+    """NaN as NULL (NULL stays NULL)."""
+    return F.nanvl(c, F.lit(None).cast("double"))
 
 
 def div(x: str | Column, y: str | Column) -> Column:
@@ -108,8 +109,8 @@ def div(x: str | Column, y: str | Column) -> Column:
     (``inf / inf``) are NULL; ``x / inf`` is 0. NULL in gives NULL out.
     """
     x, y = col_(x), col_(y)
-    by_zero = F.when(x != 0, F.signum(x) * F.lit(POS_INF))
-    q = F.when(y == 0, by_zero).otherwise(x / y)
+    # x * inf is sign(x) * inf, and NaN for x = 0
+    q = F.when(y == 0, x * F.lit(POS_INF)).otherwise(x / y)
     return nan_to_null(q)
 
 

@@ -152,26 +152,31 @@ def number_text(c: Column) -> Column:
     )
 
 
-def matrix_lines(cells: DataFrame, rows: DataFrame, cols: DataFrame) -> DataFrame:
+def matrix_lines(cells: DataFrame, rows: DataFrame, cols: DataFrame, frames: DataFrame | None = None) -> DataFrame:
     """Text lines of every matrix file: (export_id, suffix, line_no, text).
 
     Line 0 is the header, starting with a byte-order mark; line ``r`` is the
     compound of row rank ``r``. A row's cells are gathered into a map from
     column rank to text and laid out over the column count, so empty cells
-    cost nothing to store.
+    cost nothing to store. ``frames`` (export_id, suffix) lists matrices
+    that need a file even when empty; an empty matrix is its header alone.
     """
     header = (
         cols.groupBy(*AXIS_KEYS)
         .agg(F.array_sort(F.collect_list(F.struct("col_rank", "filename"))).alias("cs"))
         .select(
             *AXIS_KEYS,
-            F.lit(0).alias("line_no"),
             F.concat(
                 F.lit("\ufeffvariable,"),
                 F.array_join(F.transform("cs", lambda x: csv_field(x["filename"])), ","),
             ).alias("text"),
         )
     )
+    if frames is not None:
+        header = frames.select(*AXIS_KEYS).join(header, list(AXIS_KEYS), "left").select(
+            *AXIS_KEYS, F.coalesce("text", F.lit("\ufeffvariable")).alias("text")
+        )
+    header = header.select(*AXIS_KEYS, F.lit(0).alias("line_no"), "text")
     ncols = cols.groupBy(*AXIS_KEYS).agg(F.max("col_rank").alias("ncols"))
     placed = _axis_join(_axis_join(cells, rows, "variable"), cols, "filename")
     per_row = placed.groupBy(*AXIS_KEYS, "row_rank").agg(

@@ -22,15 +22,22 @@ def area_values(peak_exports: DataFrame) -> DataFrame:
 def typed_lines(peak_exports: DataFrame, extra=()) -> DataFrame:
     """Peak lines with ``variable``, ``filename``, ``area_value``,
     ``category`` and ``is_standard``; ``extra`` columns are carried along."""
-    variable = X.label("compound")
-    return peak_exports.select(
+    base = peak_exports.select(
         "export_id",
         "line_no",
-        variable.alias("variable"),
+        X.label("compound").alias("variable"),
         X.label("filename").alias("filename"),
         X.area_value("area").alias("area_value"),
-        X.category(variable).alias("category"),
-        X.is_standard(variable).alias("is_standard"),
+        *extra,
+    )
+    return base.select(
+        "export_id",
+        "line_no",
+        "variable",
+        "filename",
+        "area_value",
+        X.category("variable").alias("category"),
+        X.is_standard("variable").alias("is_standard"),
         *extra,
     )
 

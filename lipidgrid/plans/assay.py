@@ -27,11 +27,16 @@ class Assay:
 
     ``lines`` may be given directly (for example the typed table that the
     ingest job wrote); otherwise they are typed from ``peak_exports``.
+    ``accepted`` may restrict the run to some accepted exports, and
+    ``lookup`` may be a precomputed curve lookup.
     """
 
-    def __init__(self, tables: LabTables, lines: DataFrame | None = None):
+    def __init__(self, tables: LabTables, lines: DataFrame | None = None,
+                 accepted: DataFrame | None = None, lookup: DataFrame | None = None):
         self.tables = tables
         self._lines = lines
+        self._accepted = accepted
+        self._lookup = lookup
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Assay":
@@ -44,10 +49,14 @@ class Assay:
 
     @cached_property
     def accepted(self) -> DataFrame:
+        if self._accepted is not None:
+            return self._accepted
         return V.accepted_exports(self.validation)
 
     @cached_property
     def lookup(self) -> DataFrame:
+        if self._lookup is not None:
+            return self._lookup
         return C.curve_lookup(self.tables.calibration_curves)
 
     # -- lines -------------------------------------------------------------

@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lipidgrid.operators import curves as C
+from lipidgrid.operators import matrix as M
 from lipidgrid.operators import peaks as P
 from lipidgrid.operators import quantify as Q
+from lipidgrid.operators import reports as R
 from lipidgrid.operators import validation as V
+from lipidgrid.plans import export as E
+from lipidgrid.plans import storage as S
 from lipidgrid.plans.assay import Assay
 from lipidgrid.sources import tables as T
 
@@ -133,3 +137,181 @@ def compound_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column order of every result matrix."""
     return Assay.from_dir(spark, data_dir).sample_axis
+
+
+# -- reviews and reports ----------------------------------------------------
+def class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected amounts summed per sample and lipid category."""
+    return R.class_totals(Assay.from_dir(spark, data_dir).corrected_cells)
+
+
+def recovery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery of each standard per export, for release review."""
+    return R.recovery_summary(Assay.from_dir(spark, data_dir).recoveries)
+
+
+def recovery_out_of_range(spark: SparkSession, data_dir: str, low: float = 0.5, high: float = 1.5) -> DataFrame:
+    """Standard measurements whose recovery is missing or outside [low, high]."""
+    return R.recovery_out_of_range(Assay.from_dir(spark, data_dir).recoveries, low, high)
+
+
+def missing_standard_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples whose analytes have a curve but no usable internal standard."""
+    return R.missing_standard_samples(Assay.from_dir(spark, data_dir).calibrated)
+
+
+def replicate_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compound-sample pairs with several lines in an export (all exports)."""
+    return R.replicate_peaks(P.typed_lines(T.peak_exports(spark, data_dir)))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export, the lines delivered more than once."""
+    return R.repeated_lines(T.peak_exports(spark, data_dir))
+
+
+def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, samples, compounds, unreadable areas and arrival times per export."""
+    return R.export_profile(T.peak_exports(spark, data_dir), T.export_files(spark, data_dir))
+
+
+def top_compounds_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five analytes with the highest corrected amount in each sample."""
+    return R.top_compounds(Assay.from_dir(spark, data_dir).corrected_cells, k=5)
+
+
+def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw areas that changed between consecutive exports of a batch."""
+    lines = P.typed_lines(T.peak_exports(spark, data_dir))
+    cells = Q.cell_means(lines, "area_value", "area")
+    return R.version_changes(cells, T.export_files(spark, data_dir))
+
+
+def qc_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducibility of each analyte across an export's QC injections."""
+    a = Assay.from_dir(spark, data_dir)
+    lines = P.typed_lines(a.tables.peak_exports, extra=("sample_type",))
+    return R.qc_variation(a.corrected_cells, lines)
+
+
+def late_lines(spark: SparkSession, data_dir: str, hours: float = 24.0) -> DataFrame:
+    """Per export, lines that arrived over a day after the file was written, or before it."""
+    return R.late_lines(T.peak_exports(spark, data_dir), T.export_files(spark, data_dir), hours)
+
+
+def unmatched_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compound categories that found no calibration curve, per curve file."""
+    return R.unmatched_categories(Assay.from_dir(spark, data_dir).unquantified_lines)
+
+
+def near_miss_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched categories that differ from a curve item only by case or a parenthesis."""
+    a = Assay.from_dir(spark, data_dir)
+    return R.near_miss_compounds(a.unquantified_lines, a.lookup)
+
+
+def curve_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each calibration line quantifies peaks."""
+    a = Assay.from_dir(spark, data_dir)
+    return R.curve_usage(a.lookup, a.accepted, a.calibrated)
+
+
+def approx_distinct_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of samples each compound was detected in."""
+    return R.approx_distinct_samples(P.typed_lines(T.peak_exports(spark, data_dir)))
+
+
+def approx_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distribution of peak areas per compound category."""
+    return R.approx_area_quantiles(P.typed_lines(T.peak_exports(spark, data_dir)))
+
+
+def approx_recovery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate recovery quantiles of each internal-standard component."""
+    return R.approx_recovery_quantiles(Assay.from_dir(spark, data_dir).recoveries)
+
+
+# -- matrices ----------------------------------------------------------------
+def dense_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of every result matrix, empty ones included."""
+    a = Assay.from_dir(spark, data_dir)
+    return M.dense_cells(a.cells_long, a.compound_axis, a.sample_axis)
+
+
+def matrix_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text lines of every matrix file, header (with byte-order mark) first."""
+    a = Assay.from_dir(spark, data_dir)
+    return M.matrix_lines(a.cells_long, a.compound_axis, a.sample_axis)
+
+
+def wide_matrix(spark: SparkSession, data_dir: str, export_id: int | None = None,
+                suffix: str = M.FINAL_SUFFIX) -> DataFrame:
+    """One export's result as a wide table (default: the final matrix of the
+    accepted export with the smallest id)."""
+    a = Assay.from_dir(spark, data_dir)
+    if export_id is None:
+        first = a.accepted.agg(F.min("export_id")).first()[0]
+        if first is None:
+            return spark.createDataFrame([], "variable string")
+        export_id = first
+    return M.wide_matrix(a.cells_long, a.compound_axis, a.sample_axis, export_id, suffix)
+
+
+# -- jobs that write -------------------------------------------------------
+def ingest_peak_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed, categorised lines of accepted exports as a table
+    partitioned by export, and return that table."""
+    out_dir = out_dir or S.new_run_dir(spark, "ingest_peak_lines")
+    written = E.write_lines(Assay.from_dir(spark, data_dir), f"{out_dir}/lines")
+    return written.select(*E.LINE_COLUMNS)
+
+
+def full_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write five matrix files and a manifest row per accepted export, and
+    the quarantine list of rejected ones; return one row per file."""
+    out_dir = out_dir or S.new_run_dir(spark, "full_export")
+    return E.export_outputs(spark, Assay.from_dir(spark, data_dir), out_dir)
+
+
+def run_manifest(spark: SparkSession, data_dir: str, manifest_path: str | None = None) -> DataFrame:
+    """Write (or replace) one provenance row per accepted export and return
+    the manifest rows of those exports."""
+    path = manifest_path or f"{S.new_run_dir(spark, 'run_manifest')}/manifest"
+    a = Assay.from_dir(spark, data_dir)
+    E.write_manifest(a.accepted, path)
+    return E.read_manifest(spark, path).join(a.accepted.select("export_id"), "export_id", "left_semi")
+
+
+def restart_pending_exports(spark: SparkSession, data_dir: str, records_path: str | None = None) -> DataFrame:
+    """Accepted exports that still need a complete run, and why."""
+    a = Assay.from_dir(spark, data_dir)
+    records = E.all_run_records(spark, T.run_records(spark, data_dir), records_path)
+    return E.pending_exports(a.accepted, records)
+
+
+def incremental_export_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export only the pending exports and append a run record for each."""
+    out_dir = out_dir or S.new_run_dir(spark, "incremental_export_run")
+    return E.incremental_run(
+        spark,
+        T.LabTables.load(spark, data_dir),
+        T.run_records(spark, data_dir),
+        out_dir,
+        f"{out_dir}/run_records",
+    )
+
+
+def latest_version_results(spark: SparkSession, data_dir: str, results_path: str | None = None) -> DataFrame:
+    """Corrected cells of each batch's newest accepted export, upserted into
+    a results table keyed by batch."""
+    path = results_path or f"{S.new_run_dir(spark, 'latest_version_results')}/results"
+    a = Assay.from_dir(spark, data_dir)
+    return E.merge_latest(spark, a.corrected_cells, a.accepted, path)
+
+
+def compound_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each analyte across all batches' newest exports: coverage and amounts."""
+    a = Assay.from_dir(spark, data_dir)
+    newest = E.newest_exports(a.accepted).select("batch_id", "export_id")
+    latest = a.corrected_cells.join(newest, "export_id")
+    return R.compound_overview(latest)
