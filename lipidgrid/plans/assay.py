@@ -45,7 +45,9 @@ class Assay:
     # -- validation and curves -------------------------------------------
     @cached_property
     def validation(self) -> DataFrame:
-        return V.export_validation(self.tables.export_files, self.tables.calibration_curves)
+        """One row per export file; cached, since every stage consults it
+        and it is as small as the list of files."""
+        return V.export_validation(self.tables.export_files, self.tables.calibration_curves).cache()
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -57,7 +59,7 @@ class Assay:
     def lookup(self) -> DataFrame:
         if self._lookup is not None:
             return self._lookup
-        return C.curve_lookup(self.tables.calibration_curves)
+        return C.curve_lookup(self.tables.calibration_curves).cache()
 
     # -- lines -------------------------------------------------------------
     @cached_property

@@ -54,8 +54,42 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     return df.select(*columns) if columns else df
 
 
+# Inputs at most this large that come in fewer files than there are cores are
+# spread over all cores after the scan; larger inputs keep the scan's splits.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files behind a file-based DataFrame."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread_small_input(df: DataFrame, keys, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Hash-partition a small input over all cores.
+
+    A Parquet row group is read by one task, so a small table written as a
+    single row group would otherwise run every step before the first shuffle
+    in one task. Large inputs already span many files and splits and are
+    returned unchanged, so this never adds a shuffle at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) >= cores or input_bytes(df) > max_bytes:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def peak_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "peak_exports", PEAK_EXPORT_COLUMNS)
+    df = read_table(spark, data_dir, "peak_exports", PEAK_EXPORT_COLUMNS)
+    return spread_small_input(df, ["export_id", "line_no"])
 
 
 def export_files(spark: SparkSession, data_dir: str) -> DataFrame:

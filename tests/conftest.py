@@ -1,4 +1,3 @@
-import math
 import os
 import sys
 
@@ -6,9 +5,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-LAB_TABLES = ("peak_exports", "export_files", "calibration_curves", "run_records")
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -33,51 +29,3 @@ def spark(tmp_path_factory):
     if not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
-
-
-def duck_rows(sql: str, data_dir: str, tables=LAB_TABLES):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v) if isinstance(v, float) else str(v)) for v in row)
-
-
-def _close(a, b, rel=1e-9):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        if math.isinf(a) or math.isinf(b):
-            return a == b
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
-    return a == b
-
-
-def assert_same_rows(got, want, rel=1e-9):
-    """Compare two row multisets; doubles within a relative tolerance."""
-    g = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
-    w = sorted((tuple(_norm(v) for v in r) for r in want), key=_key)
-    assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
-    for a, b in zip(g, w):
-        ok = len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
-        assert ok, f"row differs:\n got  {a}\n want {b}"
