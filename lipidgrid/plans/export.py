@@ -77,9 +77,12 @@ def write_matrix_files(spark: SparkSession, lines: DataFrame, files_dir: str, st
     of one matrix go to one task so that the matrix is one file in order;
     the matrices themselves spread over all tasks.
     """
+    # The sort starts with the partition columns of the write, so the file
+    # writer keeps this order instead of sorting again (which would not
+    # keep line order).
     (
-        lines.repartition("export_id", "suffix")
-        .sortWithinPartitions("export_id", "suffix", "line_no")
+        lines.repartition("export_id", "output_name")
+        .sortWithinPartitions("export_id", "output_name", "line_no")
         .select("export_id", "output_name", "text")
         .write.partitionBy("export_id", "output_name")
         .text(staging)
