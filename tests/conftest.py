@@ -29,3 +29,8 @@ def spark(tmp_path_factory):
     if not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
+
+
+@pytest.fixture(scope="session")
+def sf0001():
+    return sf_dir("sf0.001")
