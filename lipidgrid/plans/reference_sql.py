@@ -225,15 +225,21 @@ FROM unquantified GROUP BY ALL
 """
 
 MISSING_STANDARD_SAMPLES_SQL = PRELUDE_SQL + r"""
-SELECT c.export_id, c.filename, c.component,
-       count(*) FILTER (WHERE NOT c.is_standard) AS analytes,
-       CASE WHEN count(*) FILTER (WHERE c.is_standard) = 0 THEN 'no_standard' ELSE 'standard_unusable' END AS reason
-FROM calibrated c
-GROUP BY ALL
-HAVING count(*) FILTER (WHERE NOT c.is_standard) > 0
-   AND NOT EXISTS (SELECT 1 FROM recoveries r
-                   WHERE r.export_id = c.export_id AND r.filename IS NOT DISTINCT FROM c.filename
-                     AND r.component IS NOT DISTINCT FROM c.component AND r.recovery IS NOT NULL)
+, groups AS (
+  SELECT export_id, filename, component,
+         count(*) FILTER (WHERE NOT is_standard) AS analytes,
+         count(*) FILTER (WHERE is_standard) AS standard_rows
+  FROM calibrated GROUP BY export_id, filename, component
+), usable AS (
+  SELECT export_id, filename, component, count(recovery) AS usable
+  FROM recoveries GROUP BY export_id, filename, component
+)
+SELECT g.export_id, g.filename, g.component, g.analytes,
+       CASE WHEN g.standard_rows = 0 THEN 'no_standard' ELSE 'standard_unusable' END AS reason
+FROM groups g LEFT JOIN usable u
+  ON u.export_id = g.export_id AND u.filename IS NOT DISTINCT FROM g.filename
+ AND u.component IS NOT DISTINCT FROM g.component
+WHERE g.analytes > 0 AND coalesce(u.usable, 0) = 0
 """
 
 REPLICATE_PEAKS_SQL = PRELUDE_SQL + r"""
@@ -258,3 +264,181 @@ SELECT p.export_id, count(*) AS lines,
 FROM peak_exports p JOIN export_files e USING (export_id)
 GROUP BY p.export_id
 """
+
+EXPORT_HEADER_COLUMNS_SQL = PRELUDE_SQL + r"""
+SELECT export_id, names,
+       list_contains(names, 'Compound') AND list_contains(names, 'Filename') AND list_contains(names, 'Area')
+         AS has_required,
+       CAST(nullif(list_position(names, 'Area'), 0) AS INTEGER) AS area_position
+FROM header
+"""
+
+OVERLAPPING_CURVE_ITEMS_SQL = PRELUDE_SQL + r"""
+SELECT curve_file, category AS item, count(*) AS claims, list_sort(list_distinct(list(line_no))) AS curve_lines
+FROM lookup WHERE category <> '' GROUP BY ALL HAVING count(*) > 1
+"""
+
+INGEST_PEAK_LINES_SQL = PRELUDE_SQL + r"""
+SELECT export_id, line_no, variable, filename, area_value, category, is_standard, rt FROM acc_lines
+"""
+
+CLASS_TOTALS_SQL = PRELUDE_SQL + r"""
+, cells AS (
+  SELECT export_id, variable, filename,
+         CASE WHEN CAST(avg(pmol_es_is) AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE avg(pmol_es_is) END AS v
+  FROM pairs GROUP BY ALL
+), typed_cells AS (
+  SELECT c.*, nullif(regexp_extract(c.variable, '([^' || substr(ws.cls, 2, length(ws.cls) - 2) || ']+)', 1), '') AS category
+  FROM cells c, ws
+)
+SELECT export_id, filename, category,
+       CASE WHEN CAST(sum(v) AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE sum(v) END AS total_pmol,
+       count(v) AS compounds
+FROM typed_cells GROUP BY ALL
+"""
+
+RECOVERY_SUMMARY_SQL = PRELUDE_SQL + r"""
+SELECT export_id, variable, component, count(*) AS lines,
+       count(*) FILTER (WHERE recovery = 0) AS zero,
+       count(*) FILTER (WHERE isinf(recovery)) AS infinite,
+       count(*) FILTER (WHERE recovery IS NULL) AS missing,
+       min(recovery) FILTER (WHERE NOT isinf(recovery)) AS min_recovery,
+       max(recovery) FILTER (WHERE NOT isinf(recovery)) AS max_recovery,
+       avg(recovery) FILTER (WHERE NOT isinf(recovery)) AS mean_recovery
+FROM recoveries GROUP BY ALL
+"""
+
+RECOVERY_OUT_OF_RANGE_SQL = PRELUDE_SQL + r"""
+SELECT *, CASE WHEN recovery IS NULL THEN 'missing' WHEN recovery < 0.5 THEN 'low' ELSE 'high' END AS problem
+FROM (SELECT export_id, variable, filename, component,
+             CASE WHEN CAST(avg(recovery) AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE avg(recovery) END AS recovery
+      FROM recoveries GROUP BY ALL)
+WHERE recovery IS NULL OR recovery < 0.5 OR recovery > 1.5
+"""
+
+REPLICATE_PEAKS_SQL = PRELUDE_SQL + r"""
+SELECT export_id, variable, filename, count(*) AS lines, count(DISTINCT line_no) AS distinct_lines,
+       min(area_value) AS min_area, max(area_value) AS max_area
+FROM typed GROUP BY ALL HAVING count(*) >= 2
+"""
+
+EXPORT_PROFILE_SQL = PRELUDE_SQL + r"""
+SELECT e.export_id, coalesce(p.lines, 0) AS lines, coalesce(p.samples, 0) AS samples,
+       coalesce(p.compounds, 0) AS compounds, coalesce(p.null_areas, 0) AS null_areas,
+       coalesce(p.standards, 0) AS standards, p.first_received, p.last_received
+FROM export_files e LEFT JOIN (
+  SELECT export_id, count(*) AS lines, count(DISTINCT filename) AS samples, count(DISTINCT variable) AS compounds,
+         count(*) FILTER (WHERE area_value IS NULL) AS null_areas,
+         count(*) FILTER (WHERE is_standard) AS standards,
+         min(received_at) AS first_received, max(received_at) AS last_received
+  FROM typed GROUP BY export_id) p USING (export_id)
+"""
+
+UNMATCHED_CATEGORIES_SQL = PRELUDE_SQL + r"""
+SELECT curve_file, category, count(*) AS lines, count(DISTINCT export_id) AS exports,
+       count(*) FILTER (WHERE is_standard) AS standards
+FROM unquantified GROUP BY ALL
+"""
+
+NEAR_MISS_COMPOUNDS_SQL = PRELUDE_SQL + r"""
+SELECT u.curve_file, u.category, k.item, u.lines
+FROM (SELECT curve_file, category, count(*) AS lines FROM unquantified
+      WHERE category IS NOT NULL GROUP BY ALL) u
+JOIN (SELECT DISTINCT curve_file, category AS item FROM lookup) k
+  ON k.curve_file = u.curve_file AND upper(k.item) = upper(split_part(u.category, '(', 1))
+"""
+
+CURVE_USAGE_SQL = PRELUDE_SQL + r"""
+SELECT l.curve_file, l.line_no,
+       coalesce(x.exports, 0) AS exports, coalesce(c.lines, 0) AS lines, coalesce(c.standards, 0) AS standards
+FROM (SELECT DISTINCT curve_file, line_no FROM lookup) l
+LEFT JOIN (SELECT curve_file, count(*) AS exports FROM accepted GROUP BY ALL) x USING (curve_file)
+LEFT JOIN (SELECT curve_file, curve_line AS line_no, count(*) AS lines,
+                  count(*) FILTER (WHERE is_standard) AS standards
+           FROM calibrated GROUP BY ALL) c USING (curve_file, line_no)
+"""
+
+LATE_LINES_SQL = r"""
+SELECT p.export_id, count(*) AS lines,
+       count(*) FILTER (WHERE epoch_us(p.received_at) - epoch_us(e.exported_at) > 86400000000) AS late,
+       count(*) FILTER (WHERE p.received_at < e.exported_at) AS early,
+       max(p.received_at) AS last_received,
+       (epoch_us(max(p.received_at)) - epoch_us(any_value(e.exported_at))) / 3600000000.0 AS max_delay_hours
+FROM peak_exports p JOIN export_files e USING (export_id)
+GROUP BY p.export_id
+"""
+
+RESTART_PENDING_EXPORTS_SQL = PRELUDE_SQL + r"""
+SELECT a.export_id,
+       CASE WHEN count(r.run_id) = 0 THEN 'never_run'
+            WHEN NOT coalesce(bool_or(r.status = 'succeeded' AND r.files_written = 5), false) THEN 'incomplete'
+            ELSE 'changed' END AS state,
+       max(r.run_at) AS last_run_at
+FROM accepted a LEFT JOIN run_records r USING (export_id)
+GROUP BY a.export_id
+HAVING NOT coalesce(bool_or(r.status = 'succeeded' AND r.files_written = 5
+                            AND r.curve_file = a.curve_file AND r.standard_size = a.standard_size), false)
+"""
+
+VERSION_CHANGES_SQL = PRELUDE_SQL + r"""
+, cells AS (
+  SELECT export_id, variable, filename, avg(area_value) AS area FROM typed GROUP BY ALL
+), chain AS (
+  SELECT batch_id, export_id,
+         lag(export_id) OVER (PARTITION BY batch_id ORDER BY export_version, export_id) AS prev_id
+  FROM export_files
+), newer AS (
+  SELECT ch.batch_id, ch.export_id, c.variable, c.filename, c.area
+  FROM chain ch JOIN cells c USING (export_id) WHERE ch.prev_id IS NOT NULL
+), older AS (
+  SELECT ch.batch_id, ch.export_id, c.variable, c.filename, c.area
+  FROM chain ch JOIN cells c ON c.export_id = ch.prev_id
+)
+SELECT coalesce(n.batch_id, o.batch_id) AS batch_id, coalesce(n.export_id, o.export_id) AS export_id,
+       CASE WHEN n.export_id IS NOT NULL THEN n.variable ELSE o.variable END AS variable,
+       CASE WHEN n.export_id IS NOT NULL THEN n.filename ELSE o.filename END AS filename,
+       CASE WHEN o.export_id IS NULL THEN 'added' WHEN n.export_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.area AS old_area, n.area AS new_area
+FROM newer n FULL OUTER JOIN older o
+  ON n.export_id = o.export_id AND n.variable IS NOT DISTINCT FROM o.variable
+ AND n.filename IS NOT DISTINCT FROM o.filename
+WHERE n.export_id IS NULL OR o.export_id IS NULL OR n.area IS DISTINCT FROM o.area
+"""
+
+TOP_COMPOUNDS_PER_SAMPLE_SQL = PRELUDE_SQL + r"""
+, cells AS (
+  SELECT export_id, variable, filename,
+         CASE WHEN CAST(avg(pmol_es_is) AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE avg(pmol_es_is) END AS v
+  FROM pairs GROUP BY ALL
+)
+SELECT export_id, filename, CAST(top_rank AS INTEGER) AS top_rank, variable, v AS pmol_es_is FROM (
+  SELECT *, row_number() OVER (PARTITION BY export_id, filename
+                               ORDER BY v DESC, variable ASC NULLS LAST) AS top_rank
+  FROM cells WHERE v IS NOT NULL)
+WHERE top_rank <= 5
+"""
+
+QC_VARIATION_SQL = PRELUDE_SQL + r"""
+, cells AS (
+  SELECT export_id, variable, filename, avg(pmol_es_is) AS v FROM pairs GROUP BY ALL
+), qc AS (
+  SELECT DISTINCT export_id, filename FROM typed WHERE sample_type = 'QC'
+)
+SELECT c.export_id, c.variable, count(*) AS qc_samples, avg(c.v) AS mean_pmol,
+       CASE WHEN count(*) >= 2 AND avg(c.v) <> 0 THEN stddev_samp(c.v) / avg(c.v) END AS cv
+FROM cells c JOIN qc ON qc.export_id = c.export_id AND qc.filename IS NOT DISTINCT FROM c.filename
+WHERE c.v IS NOT NULL AND NOT isinf(c.v) AND CAST(c.v AS VARCHAR) NOT IN ('nan', '-nan')
+GROUP BY ALL
+"""
+
+LATEST_VERSION_RESULTS_SQL = PRELUDE_SQL + r"""
+, newest AS (
+  SELECT batch_id, export_id FROM (
+    SELECT batch_id, export_id,
+           row_number() OVER (PARTITION BY batch_id ORDER BY export_version DESC, export_id DESC) AS rk
+    FROM accepted) WHERE rk = 1
+)
+SELECT n.batch_id, p.export_id, p.variable, p.filename,
+       CASE WHEN CAST(avg(p.pmol_es_is) AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE avg(p.pmol_es_is) END AS pmol_es_is
+FROM pairs p JOIN newest n USING (export_id) GROUP BY ALL
+"""

@@ -24,6 +24,25 @@ CASES = [
     ("corrected_cells", R.CORRECTED_CELLS_SQL),
     ("standard_pairing", R.STANDARD_PAIRING_SQL),
     ("correction_factor", R.CORRECTION_FACTOR_SQL),
+    ("export_header_columns", R.EXPORT_HEADER_COLUMNS_SQL),
+    ("overlapping_curve_items", R.OVERLAPPING_CURVE_ITEMS_SQL),
+    ("class_totals", R.CLASS_TOTALS_SQL),
+    ("recovery_summary", R.RECOVERY_SUMMARY_SQL),
+    ("recovery_out_of_range", R.RECOVERY_OUT_OF_RANGE_SQL),
+    ("missing_standard_samples", R.MISSING_STANDARD_SAMPLES_SQL),
+    ("replicate_peaks", R.REPLICATE_PEAKS_SQL),
+    ("repeated_lines", R.REPEATED_LINES_SQL),
+    ("export_profile", R.EXPORT_PROFILE_SQL),
+    ("unmatched_categories", R.UNMATCHED_CATEGORIES_SQL),
+    ("near_miss_compounds", R.NEAR_MISS_COMPOUNDS_SQL),
+    ("curve_usage", R.CURVE_USAGE_SQL),
+    ("late_lines", R.LATE_LINES_SQL),
+    ("restart_pending_exports", R.RESTART_PENDING_EXPORTS_SQL),
+    ("version_changes", R.VERSION_CHANGES_SQL),
+    ("top_compounds_per_sample", R.TOP_COMPOUNDS_PER_SAMPLE_SQL),
+    ("qc_variation", R.QC_VARIATION_SQL),
+    ("latest_version_results", R.LATEST_VERSION_RESULTS_SQL),
+    ("ingest_peak_lines", R.INGEST_PEAK_LINES_SQL),
 ]
 
 
