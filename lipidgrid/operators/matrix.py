@@ -96,41 +96,55 @@ def sample_axis(flagged_lines: DataFrame) -> DataFrame:
 
 
 def _axis_join(left: DataFrame, axis: DataFrame, label: str) -> DataFrame:
+    """Attach an axis rank to rows by (export, suffix, label), NULL label
+    matching NULL. Axes hold one row per label and are broadcast when small."""
     a = axis.select(
         F.col("export_id").alias("_e"), F.col("suffix").alias("_s"),
         F.col(label).alias("_l"), *[c for c in axis.columns if c.endswith("_rank")]
     )
+    a = broadcast_if_small(a)
     cond = (left["export_id"] == a["_e"]) & (left["suffix"] == a["_s"]) & left[label].eqNullSafe(a["_l"])
     return left.join(a, cond).drop("_e", "_s", "_l")
 
 
+def _row_maps(cells: DataFrame, rows: DataFrame, cols: DataFrame, value: Column) -> DataFrame:
+    """Per matrix row: its rank, label, column count and a map from column
+    rank to ``value`` (computed from the cell's ``value`` column)."""
+    placed = _axis_join(cells, cols, "filename")
+    per_row = placed.groupBy("export_id", "suffix", "variable").agg(
+        F.map_from_entries(F.collect_list(F.struct("col_rank", value))).alias("m")
+    )
+    ncols = broadcast_if_small(cols.groupBy(*AXIS_KEYS).agg(F.max("col_rank").alias("ncols")))
+    pr = per_row.select(
+        F.col("export_id").alias("_e"), F.col("suffix").alias("_s"), F.col("variable").alias("_v"), "m"
+    )
+    cond = (rows["export_id"] == pr["_e"]) & (rows["suffix"] == pr["_s"]) & rows["variable"].eqNullSafe(pr["_v"])
+    return (
+        rows.join(pr, cond, "left")
+        .drop("_e", "_s", "_v")
+        .join(ncols, list(AXIS_KEYS))
+    )
+
+
 def dense_cells(cells: DataFrame, rows: DataFrame, cols: DataFrame) -> DataFrame:
     """Every cell of every matrix, empty ones included.
 
-    ``cells`` has (export_id, suffix, variable, filename, value). The grid
-    is generated per row from the column count (no join of axis against
-    axis), then the column labels and the cell values are joined on keys.
+    ``cells`` has (export_id, suffix, variable, filename, value). Each row's
+    cells are gathered into a map from column rank to value and laid out
+    over the column count, then the column labels are attached by rank; the
+    grid is never joined against the cells.
     """
-    ncols = cols.groupBy(*AXIS_KEYS).agg(F.max("col_rank").alias("ncols"))
-    grid = rows.join(broadcast_if_small(ncols), list(AXIS_KEYS)).select(
+    laid = _row_maps(cells, rows, cols, F.col("value")).select(
         *AXIS_KEYS,
         "row_rank",
         "variable",
+        "m",
         F.explode(F.sequence(F.lit(1), F.col("ncols"))).alias("col_rank"),
     )
-    grid = grid.join(
-        cols.select(*AXIS_KEYS, "col_rank", "filename"), [*AXIS_KEYS, "col_rank"]
-    )
-    c = cells.select(
-        F.col("export_id").alias("_e"), F.col("suffix").alias("_s"),
-        F.col("variable").alias("_v"), F.col("filename").alias("_f"), "value",
-    )
-    cond = (
-        (grid["export_id"] == c["_e"]) & (grid["suffix"] == c["_s"])
-        & grid["variable"].eqNullSafe(c["_v"]) & grid["filename"].eqNullSafe(c["_f"])
-    )
-    return grid.join(c, cond, "left").select(
-        "export_id", "suffix", "row_rank", "col_rank", "variable", "filename", "value"
+    labels = broadcast_if_small(cols.select(*AXIS_KEYS, "col_rank", "filename"))
+    return laid.join(labels, [*AXIS_KEYS, "col_rank"]).select(
+        "export_id", "suffix", "row_rank", "col_rank", "variable", "filename",
+        F.try_element_at(F.col("m"), F.col("col_rank")).alias("value"),
     )
 
 
@@ -177,29 +191,20 @@ def matrix_lines(cells: DataFrame, rows: DataFrame, cols: DataFrame, frames: Dat
             *AXIS_KEYS, F.coalesce("text", F.lit("\ufeffvariable")).alias("text")
         )
     header = header.select(*AXIS_KEYS, F.lit(0).alias("line_no"), "text")
-    ncols = cols.groupBy(*AXIS_KEYS).agg(F.max("col_rank").alias("ncols"))
-    placed = _axis_join(_axis_join(cells, rows, "variable"), cols, "filename")
-    per_row = placed.groupBy(*AXIS_KEYS, "row_rank").agg(
-        F.map_from_entries(F.collect_list(F.struct("col_rank", number_text(F.col("value"))))).alias("m")
-    )
-    body = (
-        rows.join(broadcast_if_small(ncols), list(AXIS_KEYS))
-        .join(per_row, [*AXIS_KEYS, "row_rank"], "left")
-        .select(
-            *AXIS_KEYS,
-            F.col("row_rank").alias("line_no"),
-            F.concat(
-                csv_field(F.col("variable")),
-                F.lit(","),
-                F.array_join(
-                    F.transform(
-                        F.sequence(F.lit(1), F.col("ncols")),
-                        lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit("")),
-                    ),
-                    ",",
+    body = _row_maps(cells, rows, cols, number_text(F.col("value"))).select(
+        *AXIS_KEYS,
+        F.col("row_rank").alias("line_no"),
+        F.concat(
+            csv_field(F.col("variable")),
+            F.lit(","),
+            F.array_join(
+                F.transform(
+                    F.sequence(F.lit(1), F.col("ncols")),
+                    lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit("")),
                 ),
-            ).alias("text"),
-        )
+                ",",
+            ),
+        ).alias("text"),
     )
     return header.unionByName(body)
 

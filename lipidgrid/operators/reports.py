@@ -27,6 +27,36 @@ def class_totals(corrected: DataFrame) -> DataFrame:
     )
 
 
+def exact_median(df: DataFrame, key: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Exact median of ``value`` per ``key`` (mean of the two middle values
+    for an even count), without sending a whole key to one task.
+
+    Rows are range-partitioned by (key, value), so a large key spans several
+    partitions in value order. Each row's rank within its key is the number
+    of the key's rows in earlier partitions (a window over partitions only)
+    plus its row number inside its partition. The middle ranks are then
+    picked by a join on (key, rank).
+    """
+    spark = df.sparkSession
+    n_parts = partitions or max(spark.sparkContext.defaultParallelism, 1) * 4
+    vals = df.select(F.col(key).alias("_k"), F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    ranged = vals.repartitionByRange(n_parts, "_k", "_v").withColumn("_p", F.spark_partition_id())
+    per_part = ranged.groupBy("_k", "_p").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_k").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        F.col("_k").alias("_ok"), F.col("_p").alias("_op"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        F.sum("_n").over(Window.partitionBy("_k")).alias("_total"),
+    )
+    inner = Window.partitionBy("_k", "_p").orderBy("_v")
+    cond = ranged["_k"].eqNullSafe(offsets["_ok"]) & (ranged["_p"] == offsets["_op"])
+    ranked = ranged.join(offsets, cond).withColumn("_r", F.col("_off") + F.row_number().over(inner))
+    lo = F.floor((F.col("_total") + 1) / 2)
+    hi = F.ceil((F.col("_total") + 1) / 2)
+    middle = ranked.filter((F.col("_r") == lo) | (F.col("_r") == hi))
+    return middle.groupBy(F.col("_k").alias(key)).agg(F.avg("_v").alias("median"))
+
+
 def compound_overview(latest: DataFrame) -> DataFrame:
     """Per analyte across batches: where it is quantified and how much.
 
@@ -34,15 +64,17 @@ def compound_overview(latest: DataFrame) -> DataFrame:
     """
     v = F.col("pmol_es_is")
     fin = _finite("pmol_es_is")
-    return latest.groupBy("variable").agg(
+    g = latest.groupBy("variable").agg(
         F.countDistinct("batch_id").alias("batches"),
         F.count(fin).alias("samples"),
         F.count(F.when(F.abs(v) == F.lit(X.POS_INF), 1)).alias("inf_cells"),
         F.avg(fin).alias("mean_pmol"),
         F.min(fin).alias("min_pmol"),
         F.max(fin).alias("max_pmol"),
-        F.median(fin).alias("median_pmol"),
     )
+    med = exact_median(latest.select("variable", fin.alias("fin")), "variable", "fin")
+    m = med.select(F.col("variable").alias("_mv"), F.col("median").alias("median_pmol"))
+    return g.join(m, g["variable"].eqNullSafe(m["_mv"]), "left").drop("_mv")
 
 
 def recovery_summary(recs: DataFrame) -> DataFrame:

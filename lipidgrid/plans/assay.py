@@ -155,8 +155,22 @@ class Assay:
     # -- axes --------------------------------------------------------------
     @cached_property
     def compound_axis(self) -> DataFrame:
-        return M.compound_axis(self.flagged)
+        """Row order of every matrix; one row per label and result, cached."""
+        return M.compound_axis(self.flagged).cache()
 
     @cached_property
     def sample_axis(self) -> DataFrame:
-        return M.sample_axis(self.flagged)
+        """Column order of every matrix; one row per label and result, cached."""
+        return M.sample_axis(self.flagged).cache()
+
+    def staged(self, path: str) -> "Assay":
+        """The same run over typed lines first written to ``path``.
+
+        Jobs that need several results (matrices, files) read the written
+        table instead of typing the raw lines once per result; the write
+        also cuts the lineage, so a lost executor recomputes from files.
+        """
+        from lipidgrid.plans.export import write_lines_plain
+
+        return Assay(self.tables, lines=write_lines_plain(self, path), accepted=self.accepted,
+                     lookup=self.lookup)

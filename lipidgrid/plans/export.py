@@ -56,6 +56,15 @@ def write_lines(assay: Assay, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LINE_TABLE_COLUMNS)
 
 
+def write_lines_plain(assay: Assay, path: str) -> DataFrame:
+    """Write the typed lines of accepted exports as they come out of the
+    scan (no shuffle) and return the written table: a cheap way to type
+    the raw lines once for jobs that need several results."""
+    assay.lines.select(*LINE_TABLE_COLUMNS).write.parquet(path)
+    spark = assay.lines.sparkSession
+    return spark.read.parquet(path).select(*LINE_TABLE_COLUMNS)
+
+
 # -- stage 2 and 3: cells and matrix files ---------------------------------
 def file_stem(file_path: F.Column) -> F.Column:
     """Last element of a path without its final extension."""
@@ -125,8 +134,7 @@ def export_outputs(
     work_dir = work_dir or f"{out_dir}/_work/run-{uuid.uuid4().hex[:12]}"
     write_quarantine(V.rejected_exports(assay.validation), f"{out_dir}/quarantine")
 
-    typed = write_lines(assay, f"{work_dir}/lines")
-    staged = Assay(assay.tables, lines=typed, accepted=assay.accepted)
+    staged = assay.staged(f"{work_dir}/lines")
 
     staged.cells_long.write.partitionBy("suffix").parquet(f"{work_dir}/cells")
     cells = spark.read.parquet(f"{work_dir}/cells").select(

@@ -442,3 +442,63 @@ SELECT n.batch_id, p.export_id, p.variable, p.filename,
        CASE WHEN CAST(avg(p.pmol_es_is) AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE avg(p.pmol_es_is) END AS pmol_es_is
 FROM pairs p JOIN newest n USING (export_id) GROUP BY ALL
 """
+
+# Lines and cells of the five results, and their axes.
+_RESULTS_SQL = PRELUDE_SQL + r"""
+, result_lines AS (
+  SELECT export_id, '_01subset' AS suffix, variable, filename, line_no FROM acc_lines
+  UNION ALL SELECT export_id, '_02unquantified', variable, filename, line_no FROM unquantified
+  UNION ALL SELECT export_id, '_03quantified', variable, filename, line_no FROM calibrated
+  UNION ALL SELECT export_id, '_04standards', variable, filename, line_no FROM calibrated WHERE is_standard
+  UNION ALL SELECT export_id, '_matrix', variable, filename, line_no FROM calibrated WHERE NOT is_standard
+), row_axis AS (
+  SELECT export_id, suffix, variable, first_line,
+         CAST(rank() OVER (PARTITION BY export_id, suffix ORDER BY first_line) AS INTEGER) AS row_rank
+  FROM (SELECT export_id, suffix, variable, min(line_no) AS first_line FROM result_lines GROUP BY ALL)
+), col_axis AS (
+  SELECT export_id, suffix, filename, first_line,
+         CAST(rank() OVER (PARTITION BY export_id, suffix ORDER BY first_line) AS INTEGER) AS col_rank
+  FROM (SELECT export_id, suffix, filename, min(line_no) AS first_line FROM result_lines GROUP BY ALL)
+), result_cells AS (
+  SELECT export_id, '_01subset' AS suffix, variable, filename, avg(area_value) AS value FROM acc_lines GROUP BY ALL
+  UNION ALL
+  SELECT export_id, '_02unquantified', variable, filename, avg(area_value) FROM unquantified GROUP BY ALL
+  UNION ALL
+  SELECT export_id, '_03quantified', variable, filename, avg(pmol_es) FROM calibrated GROUP BY ALL
+  UNION ALL
+  SELECT export_id, '_04standards', variable, filename, avg(pmol_es) FROM calibrated WHERE is_standard GROUP BY ALL
+  UNION ALL
+  SELECT export_id, '_matrix', variable, filename, avg(pmol_es_is) FROM pairs GROUP BY ALL
+)
+"""
+
+COMPOUND_AXIS_SQL = _RESULTS_SQL + r"""
+SELECT export_id, suffix, variable, first_line, row_rank FROM row_axis
+"""
+
+SAMPLE_AXIS_SQL = _RESULTS_SQL + r"""
+SELECT export_id, suffix, filename, first_line, col_rank FROM col_axis
+"""
+
+DENSE_MATRIX_CELLS_SQL = _RESULTS_SQL + r"""
+SELECT r.export_id, r.suffix, r.row_rank, c.col_rank, r.variable, c.filename,
+       CASE WHEN CAST(v.value AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE v.value END AS value
+FROM row_axis r JOIN col_axis c ON c.export_id = r.export_id AND c.suffix = r.suffix
+LEFT JOIN result_cells v
+  ON v.export_id = r.export_id AND v.suffix = r.suffix
+ AND v.variable IS NOT DISTINCT FROM r.variable AND v.filename IS NOT DISTINCT FROM c.filename
+"""
+
+FULL_EXPORT_SQL = _RESULTS_SQL + r"""
+, frames AS (
+  SELECT a.export_id, s.suffix,
+         regexp_replace(regexp_extract(a.file_path, '([^/\\]*)$', 1), '\.[^.]*$', '') || s.suffix || '.csv'
+           AS output_name
+  FROM accepted a,
+       (SELECT unnest(['_01subset', '_02unquantified', '_03quantified', '_04standards', '_matrix']) AS suffix) s
+)
+SELECT f.export_id, f.suffix, f.output_name,
+       (SELECT count(*) FROM row_axis r WHERE r.export_id = f.export_id AND r.suffix = f.suffix) AS compounds,
+       (SELECT count(*) FROM col_axis c WHERE c.export_id = f.export_id AND c.suffix = f.suffix) AS samples
+FROM frames f
+"""

@@ -43,6 +43,10 @@ CASES = [
     ("qc_variation", R.QC_VARIATION_SQL),
     ("latest_version_results", R.LATEST_VERSION_RESULTS_SQL),
     ("ingest_peak_lines", R.INGEST_PEAK_LINES_SQL),
+    ("compound_axis", R.COMPOUND_AXIS_SQL),
+    ("sample_axis", R.SAMPLE_AXIS_SQL),
+    ("dense_matrix_cells", R.DENSE_MATRIX_CELLS_SQL),
+    ("full_export", R.FULL_EXPORT_SQL),
 ]
 
 
