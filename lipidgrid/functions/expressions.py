@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Text that peak exports use for "no value"; a label or area spelt exactly
 # like one of these is missing. These are the default missing-value tokens of
-# the pandas CSV reader, which wrote the exports' downstream tables.
+# the pandas CSV reader, which the lab's desktop tooling reads exports with.
 MISSING_TOKENS = (
     "",
     "#N/A",

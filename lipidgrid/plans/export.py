@@ -121,7 +121,8 @@ def _is_hex(s: str) -> bool:
 
 
 def export_outputs(
-    spark: SparkSession, assay: Assay, out_dir: str, work_dir: str | None = None, run_at=None
+    spark: SparkSession, assay: Assay, out_dir: str, work_dir: str | None = None, run_at=None,
+    suffix_names: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write the five matrix files of every accepted export in ``assay``,
     the quarantine list and the manifest; return one row per export and
@@ -130,6 +131,8 @@ def export_outputs(
     ``out_dir`` holds what users read and what later runs replace:
     ``files/``, ``manifest/`` and ``quarantine/``. Intermediate tables
     (typed lines, long cells) go to ``work_dir``, a fresh folder per run.
+    ``suffix_names`` renames the file suffixes (for example
+    ``{"_matrix": "_final"}``); results keep their standard suffix.
     """
     work_dir = work_dir or f"{out_dir}/_work/run-{uuid.uuid4().hex[:12]}"
     write_quarantine(V.rejected_exports(assay.validation), f"{out_dir}/quarantine")
@@ -144,8 +147,10 @@ def export_outputs(
     cols = staged.sample_axis.select("export_id", "suffix", "filename", "col_rank")
 
     accepted = broadcast_if_small(staged.accepted.select("export_id", "file_path"))
+    names = {**{sfx: sfx for sfx in M.SUFFIXES}, **(suffix_names or {})}
+    file_suffix = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])[F.col("suffix")]
     frames = _frames(accepted).withColumn(
-        "output_name", F.concat(file_stem(F.col("file_path")), F.col("suffix"), F.lit(".csv"))
+        "output_name", F.concat(file_stem(F.col("file_path")), file_suffix, F.lit(".csv"))
     )
     text = M.matrix_lines(cells, rows, cols, frames.select("export_id", "suffix")).join(
         frames.select("export_id", "suffix", "output_name"), ["export_id", "suffix"]
@@ -182,6 +187,24 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     )
 
 
+def export_csv_files(
+    spark: SparkSession,
+    export_paths,
+    curve_path: str,
+    standard_size: float,
+    out_dir: str,
+    suffix_names: dict[str, str] | None = None,
+) -> DataFrame:
+    """Raw instrument CSV exports and a calibration CSV in, five matrix
+    files per export out (plus manifest and quarantine under ``out_dir``)."""
+    from lipidgrid.sources import csv_exports
+
+    if not (standard_size > 0 and standard_size < float("inf")):
+        raise ValueError(f"standard_size must be a finite positive number, got {standard_size}")
+    tables = csv_exports.read_exports(spark, export_paths, curve_path, standard_size)
+    return export_outputs(spark, Assay(tables), out_dir, suffix_names=suffix_names)
+
+
 # -- stage 4: manifest -------------------------------------------------------
 def manifest_rows(accepted: DataFrame, run_at=None) -> DataFrame:
     """One provenance row per processed export; one run time for the run."""
