@@ -37,10 +37,19 @@ def exact_median(df: DataFrame, key: str, value: str, partitions: int | None = N
     plus its row number inside its partition. The middle ranks are then
     picked by a join on (key, rank).
     """
+    from lipidgrid.plans.storage import shared_root
+
     spark = df.sparkSession
+    shared_root(spark)
     n_parts = partitions or max(spark.sparkContext.defaultParallelism, 1) * 4
     vals = df.select(F.col(key).alias("_k"), F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    ranged = vals.repartitionByRange(n_parts, "_k", "_v").withColumn("_p", F.spark_partition_id())
+    # Partition ids are fixed by writing the ranged rows once (a reliable
+    # checkpoint); both uses below then see the same ids.
+    ranged = (
+        vals.repartitionByRange(n_parts, "_k", "_v")
+        .withColumn("_p", F.spark_partition_id())
+        .checkpoint()
+    )
     per_part = ranged.groupBy("_k", "_p").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_k").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(

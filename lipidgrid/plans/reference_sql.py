@@ -502,3 +502,24 @@ SELECT f.export_id, f.suffix, f.output_name,
        (SELECT count(*) FROM col_axis c WHERE c.export_id = f.export_id AND c.suffix = f.suffix) AS samples
 FROM frames f
 """
+
+COMPOUND_OVERVIEW_SQL = PRELUDE_SQL + r"""
+, newest AS (
+  SELECT batch_id, export_id FROM (
+    SELECT batch_id, export_id,
+           row_number() OVER (PARTITION BY batch_id ORDER BY export_version DESC, export_id DESC) AS rk
+    FROM accepted) WHERE rk = 1
+), cells AS (
+  SELECT n.batch_id, p.export_id, p.variable, p.filename,
+         CASE WHEN CAST(avg(p.pmol_es_is) AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE avg(p.pmol_es_is) END AS v
+  FROM pairs p JOIN newest n USING (export_id) GROUP BY ALL
+)
+SELECT variable, count(DISTINCT batch_id) AS batches,
+       count(v) FILTER (WHERE NOT isinf(v)) AS samples,
+       count(v) FILTER (WHERE isinf(v)) AS inf_cells,
+       avg(v) FILTER (WHERE NOT isinf(v)) AS mean_pmol,
+       min(v) FILTER (WHERE NOT isinf(v)) AS min_pmol,
+       max(v) FILTER (WHERE NOT isinf(v)) AS max_pmol,
+       median(v) FILTER (WHERE NOT isinf(v)) AS median_pmol
+FROM cells GROUP BY variable
+"""

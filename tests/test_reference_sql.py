@@ -47,6 +47,7 @@ CASES = [
     ("sample_axis", R.SAMPLE_AXIS_SQL),
     ("dense_matrix_cells", R.DENSE_MATRIX_CELLS_SQL),
     ("full_export", R.FULL_EXPORT_SQL),
+    ("compound_overview", R.COMPOUND_OVERVIEW_SQL),
 ]
 
 
