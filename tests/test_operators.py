@@ -214,3 +214,37 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     assert base.keys() == other.keys()
     for k in base:
         assert (base[k] is None and other[k] is None) or base[k] == pytest.approx(other[k], rel=1e-12)
+
+
+def test_adding_an_export_changes_no_other_value(spark, sf0001):
+    from labdata import files as lab_files
+    from labdata import peaks as lab_peaks
+
+    base = Assay.from_dir(spark, sf0001)
+    t = base.tables
+    # an invented extra export that reuses sample and compound names
+    extra_peaks = lab_peaks(spark, [(99, 1, "PC 34:1", "COHORT_0000000.raw", "5000"),
+                                    (99, 2, "PC 15:0-18:1(d7) ISTD", "COHORT_0000000.raw", "700")])
+    extra_file = lab_files(spark, [(99, "lipid_curves_2025a.csv", 2.0)])
+    more = type(t)(
+        t.peak_exports.unionByName(extra_peaks),
+        t.export_files.unionByName(extra_file),
+        t.calibration_curves,
+    )
+    after = {k: v for k, v in _cells_with_export(Assay(more).corrected_cells).items() if k[0] != 99}
+    before = _cells_with_export(base.corrected_cells)
+    assert before and before.keys() == after.keys()
+    for k in before:
+        assert (before[k] is None and after[k] is None) or before[k] == pytest.approx(after[k], rel=1e-12)
+
+
+def _cells_with_export(df):
+    return {(r["export_id"], r["variable"], r["filename"]): r["pmol_es_is"] for r in df.collect()}
+
+
+def test_export_csv_files_rejects_bad_mix_size(spark, tmp_path):
+    from lipidgrid.plans.export import export_csv_files
+
+    for bad in (0.0, -1.0, float("nan"), float("inf")):
+        with pytest.raises(ValueError):
+            export_csv_files(spark, [str(tmp_path / "x.csv")], str(tmp_path / "c.csv"), bad, str(tmp_path / "o"))
