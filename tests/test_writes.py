@@ -113,3 +113,30 @@ def test_csv_quoting(spark):
             M.matrix_lines(a.cells_long, a.compound_axis, a.sample_axis).collect()}
     assert text[(M.RAW_SUFFIX, 0)] == '﻿variable,"s,1"'
     assert text[(M.RAW_SUFFIX, 1)] == '"PC ""odd"", label",100.0'
+
+
+def test_written_files_read_back_as_dense_cells(spark, sf0001, tmp_path):
+    import csv
+    import io
+
+    a = Assay.from_dir(spark, sf0001)
+    out = str(tmp_path / "out")
+    summary = E.export_outputs(spark, a, out).collect()
+    dense = {}
+    for r in M.dense_cells(a.cells_long, a.compound_axis, a.sample_axis).collect():
+        dense.setdefault((r["export_id"], r["suffix"]), []).append(r)
+    assert len(summary) == 5 * a.accepted.count()
+    for s in summary:
+        path = next((tmp_path / "out" / "files").glob(f"export_id={s['export_id']}/{s['output_name']}"))
+        raw = path.read_bytes()
+        assert raw.startswith(b"\xef\xbb\xbfvariable")
+        table = list(csv.reader(io.StringIO(raw.decode("utf-8-sig"))))
+        header, body = table[0], table[1:]
+        cells = sorted(dense.get((s["export_id"], s["suffix"]), []), key=lambda r: (r["row_rank"], r["col_rank"]))
+        cols = [r["filename"] for r in cells if r["row_rank"] == 1]
+        assert header[1:] == ["" if c is None else c for c in cols]
+        assert len(body) == s["compounds"] and len(header) - 1 == s["samples"]
+        got = [(row[0], i + 1, None if v == "" else float(v))
+               for row in body for i, v in enumerate(row[1:])]
+        want = [("" if r["variable"] is None else r["variable"], r["col_rank"], r["value"]) for r in cells]
+        assert got == want
