@@ -2,8 +2,10 @@
 
 ``Assay`` wires the operators together once: validation, the curve lookup,
 typed lines of accepted exports, calibration, recoveries and correction,
-the five cell results and their matrix axes. Every attribute is a lazy
-DataFrame; nothing runs until a job writes or collects one.
+the five cell results and their matrix axes. Every attribute is a
+DataFrame built on first use. The small per-run tables (validation, the
+lookup, the axes) are cached, and broadcast decisions run bounded counts on
+them; the line-sized work runs only when a job writes or collects.
 """
 
 from __future__ import annotations

@@ -523,3 +523,12 @@ SELECT variable, count(DISTINCT batch_id) AS batches,
        median(v) FILTER (WHERE NOT isinf(v)) AS median_pmol
 FROM cells GROUP BY variable
 """
+
+# Streaming jobs: once every line has arrived, their results equal these.
+STREAM_RAW_AREA_CELLS_SQL = RAW_AREA_CELLS_SQL
+STREAM_CORRECTED_CELLS_SQL = CORRECTED_CELLS_SQL
+STREAM_ARRIVAL_WINDOWS_SQL = r"""
+SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS window_start,
+       count(*) AS lines, count(DISTINCT export_id) AS exports
+FROM peak_exports GROUP BY 1
+"""
