@@ -21,6 +21,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def maybe_broadcast(df: DataFrame, small: bool | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` when ``small`` is True, leave it when False, and
+    check its size when the caller does not know (None)."""
+    if small is None:
+        return broadcast_if_small(df, max_rows)
+    return F.broadcast(df) if small else df
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (bounded count)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def null_safe_keys(left: DataFrame, right: DataFrame, keys) -> "F.Column":
     """Join condition where NULL matches NULL on every key."""
     cond = None

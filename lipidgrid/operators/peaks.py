@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lipidgrid.functions import expressions as X
-from lipidgrid.operators.joins import broadcast_if_small
+from lipidgrid.operators.joins import maybe_broadcast
 
 
 def area_values(peak_exports: DataFrame) -> DataFrame:
@@ -57,10 +57,10 @@ def compound_categories(peak_exports: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+def accepted_lines(lines: DataFrame, accepted: DataFrame, small: bool | None = None) -> DataFrame:
     """Lines of accepted exports, tagged with the export's curve file and
     mix size. Lines of rejected exports drop out here."""
-    meta = broadcast_if_small(
-        accepted.select("export_id", "batch_id", "curve_file", "standard_size")
+    meta = maybe_broadcast(
+        accepted.select("export_id", "batch_id", "curve_file", "standard_size"), small
     )
     return lines.join(meta, "export_id")

@@ -22,20 +22,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lipidgrid.functions import expressions as X
-from lipidgrid.operators.joins import broadcast_if_small
+from lipidgrid.operators.joins import maybe_broadcast
 
 SAMPLE_KEYS = ("export_id", "filename", "component")
 CELL_KEYS = ("export_id", "variable", "filename")
 
 
-def calibrate(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+def calibrate(lines: DataFrame, lookup: DataFrame, small: bool | None = None) -> DataFrame:
     """Pair each accepted line with every matching lookup row.
 
     ``lines`` carry ``curve_file`` and ``standard_size`` (see
     ``accepted_lines``); ``lookup`` is ``curve_lookup``. A line matched
-    through two items is two rows.
+    through two items is two rows. ``small`` says whether the lookup may be
+    broadcast (None: check its size).
     """
-    curves = broadcast_if_small(
+    curves = maybe_broadcast(
         lookup.select(
             F.col("curve_file").alias("lk_file"),
             F.col("category").alias("lk_category"),
@@ -44,7 +45,8 @@ def calibrate(lines: DataFrame, lookup: DataFrame) -> DataFrame:
             "a",
             "b",
             "amount",
-        )
+        ),
+        small,
     )
     joined = lines.join(
         curves,
@@ -58,12 +60,13 @@ def calibrate(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def unquantified(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+def unquantified(lines: DataFrame, lookup: DataFrame, small: bool | None = None) -> DataFrame:
     """Lines whose category is NULL or names no item of their curve file."""
-    items = broadcast_if_small(
+    items = maybe_broadcast(
         lookup.select(
             F.col("curve_file").alias("lk_file"), F.col("category").alias("lk_category")
-        ).distinct()
+        ).distinct(),
+        small,
     )
     return lines.join(
         items,
@@ -194,15 +197,16 @@ def corrected_cells(terms: DataFrame, keys=CELL_KEYS) -> DataFrame:
     )
 
 
-def flag_matched(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+def flag_matched(lines: DataFrame, lookup: DataFrame, small: bool | None = None) -> DataFrame:
     """Add ``matched``: whether the line's category names an item of its
     export's curve file. It depends only on the export and the compound."""
-    items = broadcast_if_small(
+    items = maybe_broadcast(
         lookup.select(
             F.col("curve_file").alias("lk_file"),
             F.col("category").alias("lk_category"),
             F.lit(True).alias("lk_hit"),
-        ).distinct()
+        ).distinct(),
+        small,
     )
     joined = lines.join(
         items,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lipidgrid.functions import expressions as X
 from lipidgrid.operators import curves as C
+from lipidgrid.operators import joins as J
 from lipidgrid.operators import matrix as M
 from lipidgrid.operators import peaks as P
 from lipidgrid.operators import quantify as Q
@@ -63,6 +64,16 @@ class Assay:
             return self._lookup
         return C.curve_lookup(self.tables.calibration_curves).cache()
 
+    @cached_property
+    def lookup_is_small(self) -> bool:
+        """Whether the lookup may be broadcast; decided once per run."""
+        return J.is_small(self.lookup)
+
+    @cached_property
+    def accepted_is_small(self) -> bool:
+        """Whether the accepted-export list may be broadcast; decided once."""
+        return J.is_small(self.accepted)
+
     # -- lines -------------------------------------------------------------
     @cached_property
     def lines(self) -> DataFrame:
@@ -71,19 +82,19 @@ class Assay:
             typed = self._lines
         else:
             typed = P.typed_lines(self.tables.peak_exports, extra=("rt", "sample_type"))
-        return P.accepted_lines(typed, self.accepted)
+        return P.accepted_lines(typed, self.accepted, self.accepted_is_small)
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return Q.flag_matched(self.lines, self.lookup)
+        return Q.flag_matched(self.lines, self.lookup, self.lookup_is_small)
 
     @cached_property
     def calibrated(self) -> DataFrame:
-        return Q.calibrate(self.lines, self.lookup)
+        return Q.calibrate(self.lines, self.lookup, self.lookup_is_small)
 
     @cached_property
     def unquantified_lines(self) -> DataFrame:
-        return Q.unquantified(self.lines, self.lookup)
+        return Q.unquantified(self.lines, self.lookup, self.lookup_is_small)
 
     @cached_property
     def recoveries(self) -> DataFrame:
