@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lipidgrid.llm import decontaminate, jaccard_join, line_dedup, neighbours, pieces, sharding
+from lipidgrid.llm import (
+    decontaminate,
+    jaccard_join,
+    language,
+    line_dedup,
+    neighbours,
+    pieces,
+    quality,
+    sharding,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +71,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def _held_out(parts: int, left_out: int) -> Column:
+    """Whether a document is kept from training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == left_out
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.CompressionModel:
+    """A quality model fitted on the labelled documents that are not held out."""
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    known = docs.select("doc_id", "text").where(~_held_out(5, 0)).join(labels, "doc_id")
+    return quality.fit(known.withColumnRenamed("label", "quality"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the chance that its quality is good."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.with_quality(spark, docs, quality_model(spark, docs, data_dir)).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its predicted language."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit(docs.where(~_held_out(3, 1)))
+    return language.with_language(spark, docs.select("doc_id", "text"), model).select(
+        "doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", "score"
+    )

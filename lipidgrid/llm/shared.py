@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lipidgrid.plans.storage import new_run_dir
 
@@ -58,3 +59,25 @@ def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
     return x ^ (x >> np.uint64(33))
+
+
+def labelled_sample(
+    docs: DataFrame, label: str, per_value: int, max_bytes: int, also: Sequence[str] = ()
+) -> pd.DataFrame:
+    """Up to about ``per_value`` documents of each label, for fitting a model on the driver.
+
+    Only whole texts of at most ``max_bytes`` bytes are drawn, so the result
+    holds no more than values x per_value x max_bytes. Rows are chosen by a
+    hash of their id, the same in every run. Rows without a label or text
+    are left out. ``also`` names further columns to return.
+    """
+    columns = list(dict.fromkeys(["doc_id", "text", label, *also]))
+    fit = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull() & (F.octet_length("text") <= max_bytes))
+    counts = {r[0]: r[1] for r in fit.groupBy(label).count().collect()}
+    if not counts:
+        return fit.select(columns).limit(0).toPandas()
+    place = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(1_000_000)) / 1_000_000
+    share = F.lit(0.0)
+    for value, n in counts.items():
+        share = F.when(F.col(label) == F.lit(value), min(1.0, per_value / n)).otherwise(share)
+    return fit.where(place < share).select(columns).toPandas().sort_values("doc_id", ignore_index=True)
