@@ -45,13 +45,13 @@ WHITESPACE_CLASS = (
 )
 
 # A plain signed decimal or scientific number, as a whole.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Infinity spelt out, any case, optionally signed.
-INFINITY_PATTERN = r"(?i)^[+-]?inf(inity)?$"
+INFINITY_PATTERN = r"(?i)^[+-]?inf(inity)?\z"
 # The calibration curve written as lg(area)=<slope>lg(pmol)+<intercept>.
 FORMULA_PATTERN = r"lg\(area\)=([0-9.]+)lg\(pmol\)\+([0-9.]+)"
 # A decimal number without sign or exponent: digits and at most one dot.
-DECIMAL_PATTERN = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Marker that flags an internal standard in a compound label.
 STANDARD_MARKER = "ISTD"
 

@@ -1,43 +1,29 @@
-"""Join helpers: broadcast only behind a size check."""
+"""Join helpers: broadcast only what was measured to be small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default row bound for a broadcast side. Dimension tables here have a few
-# short columns, so this keeps a broadcast well under 100 MB.
-BROADCAST_MAX_ROWS = 500_000
+# Bytes of values up to which a side is broadcast.
+BROADCAST_MAX_BYTES = 32 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether the values of ``df`` take at most ``max_bytes`` as text."""
+    row = F.length(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
+    return (df.agg(F.sum(row)).first()[0] or 0) <= max_bytes
 
-    The check runs a bounded count (it stops after ``max_rows + 1`` rows).
-    Above the bound the frame is returned unchanged and Spark plans a
-    shuffle join, with adaptive execution splitting skewed keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
-
-def maybe_broadcast(df: DataFrame, small: bool | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def maybe_broadcast(df: DataFrame, small: bool | None) -> DataFrame:
     """Broadcast ``df`` when ``small`` is True, leave it when False, and
-    check its size when the caller does not know (None)."""
+    measure it when the caller does not know (None)."""
     if small is None:
-        return broadcast_if_small(df, max_rows)
+        small = is_small(df)
     return F.broadcast(df) if small else df
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (bounded count)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, keys) -> "F.Column":
-    """Join condition where NULL matches NULL on every key."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for broadcast if it was measured to be small. Otherwise
+    Spark plans a shuffle join and splits skewed keys."""
+    return maybe_broadcast(df, None)

@@ -107,12 +107,12 @@ def _axis_join(left: DataFrame, axis: DataFrame, label: str) -> DataFrame:
     return left.join(a, cond).drop("_e", "_s", "_l")
 
 
-def _row_maps(cells: DataFrame, rows: DataFrame, cols: DataFrame, value: Column) -> DataFrame:
-    """Per matrix row: its rank, label, column count and a map from column
-    rank to ``value`` (computed from the cell's ``value`` column)."""
+def _row_cells(cells: DataFrame, rows: DataFrame, cols: DataFrame, value: Column) -> DataFrame:
+    """Per matrix row: its rank, label, column count and its cells ``m`` in
+    column order (``value`` is computed from the cell's ``value`` column)."""
     placed = _axis_join(cells, cols, "filename")
     per_row = placed.groupBy("export_id", "suffix", "variable").agg(
-        F.map_from_entries(F.collect_list(F.struct("col_rank", value))).alias("m")
+        F.array_sort(F.collect_list(F.struct("col_rank", value.alias("value")))).alias("m")
     )
     ncols = broadcast_if_small(cols.groupBy(*AXIS_KEYS).agg(F.max("col_rank").alias("ncols")))
     pr = per_row.select(
@@ -126,25 +126,37 @@ def _row_maps(cells: DataFrame, rows: DataFrame, cols: DataFrame, value: Column)
     )
 
 
+def _gap(i: Column, x: Column) -> Column:
+    """Columns from the cell before ``x`` (number ``i`` of its row) to ``x``."""
+    return (x["col_rank"] - F.coalesce(F.get("m", i - 1)["col_rank"], F.lit(0))).cast("int")
+
+
+def _after_last(ncols: Column) -> Column:
+    """Empty columns after the last cell of a row."""
+    return (ncols - F.coalesce(F.get("m", F.size("m") - 1)["col_rank"], F.lit(0))).cast("int")
+
+
 def dense_cells(cells: DataFrame, rows: DataFrame, cols: DataFrame) -> DataFrame:
     """Every cell of every matrix, empty ones included.
 
     ``cells`` has (export_id, suffix, variable, filename, value). Each row's
-    cells are gathered into a map from column rank to value and laid out
-    over the column count, then the column labels are attached by rank; the
-    grid is never joined against the cells.
+    cells are sorted by column and the gaps between them filled in one pass;
+    then the column labels are attached by rank. The grid is never joined
+    against the cells.
     """
-    laid = _row_maps(cells, rows, cols, F.col("value")).select(
-        *AXIS_KEYS,
-        "row_rank",
-        "variable",
-        "m",
-        F.explode(F.sequence(F.lit(1), F.col("ncols"))).alias("col_rank"),
-    )
+    empty = F.lit(None).cast("double")
+    filled = F.flatten(F.transform(
+        "m", lambda x, i: F.concat(F.array_repeat(empty, _gap(i, x) - 1), F.array(x["value"]))
+    ))
+    row = F.concat(
+        F.coalesce(filled, F.array().cast("array<double>")), F.array_repeat(empty, _after_last(F.col("ncols")))
+    )
+    laid = _row_cells(cells, rows, cols, F.col("value")).select(
+        *AXIS_KEYS, "row_rank", "variable", F.posexplode(row).alias("pos", "value")
+    ).withColumn("col_rank", (F.col("pos") + 1).cast(cols.schema["col_rank"].dataType))
     labels = broadcast_if_small(cols.select(*AXIS_KEYS, "col_rank", "filename"))
     return laid.join(labels, [*AXIS_KEYS, "col_rank"]).select(
-        "export_id", "suffix", "row_rank", "col_rank", "variable", "filename",
-        F.try_element_at(F.col("m"), F.col("col_rank")).alias("value"),
+        "export_id", "suffix", "row_rank", "col_rank", "variable", "filename", "value"
     )
 
 
@@ -170,9 +182,8 @@ def matrix_lines(cells: DataFrame, rows: DataFrame, cols: DataFrame, frames: Dat
     """Text lines of every matrix file: (export_id, suffix, line_no, text).
 
     Line 0 is the header, starting with a byte-order mark; line ``r`` is the
-    compound of row rank ``r``. A row's cells are gathered into a map from
-    column rank to text and laid out over the column count, so empty cells
-    cost nothing to store. ``frames`` (export_id, suffix) lists matrices
+    compound of row rank ``r``. A row's cells are sorted by column and each
+    puts as many commas before its text as columns lie between. ``frames`` (export_id, suffix) lists matrices
     that need a file even when empty; an empty matrix is its header alone.
     """
     header = (
@@ -191,19 +202,14 @@ def matrix_lines(cells: DataFrame, rows: DataFrame, cols: DataFrame, frames: Dat
             *AXIS_KEYS, F.coalesce("text", F.lit("\ufeffvariable")).alias("text")
         )
     header = header.select(*AXIS_KEYS, F.lit(0).alias("line_no"), "text")
-    body = _row_maps(cells, rows, cols, number_text(F.col("value"))).select(
+    body = _row_cells(cells, rows, cols, number_text(F.col("value"))).select(
         *AXIS_KEYS,
         F.col("row_rank").alias("line_no"),
         F.concat(
             csv_field(F.col("variable")),
-            F.lit(","),
-            F.array_join(
-                F.transform(
-                    F.sequence(F.lit(1), F.col("ncols")),
-                    lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit("")),
-                ),
-                ",",
-            ),
+            F.coalesce(F.array_join(F.transform(
+                "m", lambda x, i: F.concat(F.repeat(F.lit(","), _gap(i, x)), x["value"])), ""), F.lit("")),
+            F.repeat(F.lit(","), _after_last(F.col("ncols"))),
         ).alias("text"),
     )
     return header.unionByName(body)

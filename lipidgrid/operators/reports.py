@@ -364,3 +364,26 @@ def approx_recovery_quantiles(recs: DataFrame) -> DataFrame:
         F.percentile_approx("recovery", [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("q"),
     )
     return g.select("component", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(("p05", "p50", "p95"))])
+
+
+def blank_subtraction(corrected_cells: DataFrame, typed: DataFrame) -> DataFrame:
+    """Each cell less the background of its compound in the same export.
+
+    A sample is a blank if any of its lines has the sample type ``Blank``.
+    The background is the mean of the finite amounts of the export's blanks;
+    without one the difference is NULL. Blanks themselves are left out.
+    """
+    blanks = typed.filter((F.col("sample_type") == "Blank") & F.col("filename").isNotNull()).select(
+        "export_id", "filename", F.lit(True).alias("is_blank")
+    ).distinct()
+    marked = corrected_cells.join(blanks, ["export_id", "filename"], "left")
+    finite = F.col("is_blank") & (F.abs("pmol_es_is") < F.lit(float("inf")))
+    background = marked.filter(finite).groupBy(
+        F.col("export_id").alias("_e"), F.col("variable").alias("_v")
+    ).agg(F.avg("pmol_es_is").alias("blank_pmol"))
+    cells = marked.filter(F.col("is_blank").isNull())
+    same = (F.col("export_id") == F.col("_e")) & F.col("variable").eqNullSafe(F.col("_v"))
+    return cells.join(background, same, "left").select(
+        "export_id", "variable", "filename", "pmol_es_is", "blank_pmol",
+        (F.col("pmol_es_is") - F.col("blank_pmol")).alias("net_pmol"),
+    )

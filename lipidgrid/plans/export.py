@@ -36,6 +36,17 @@ RUN_RECORD_SCHEMA = (
 )
 
 
+LINE_TABLE_SCHEMA = (
+    "export_id bigint, line_no bigint, variable string, filename string, area_value double, "
+    "category string, is_standard boolean, rt double, sample_type string"
+)
+MANIFEST_SCHEMA = "export_id bigint, batch_id bigint, curve_file string, standard_size double, run_at timestamp"
+RESULTS_SCHEMA = (
+    "batch_id bigint, export_id bigint, export_version int, variable string, filename string, "
+    "pmol_es_is double, is_cell boolean"
+)
+
+
 # -- stage 1: typed lines ---------------------------------------------------
 def write_lines(assay: Assay, path: str) -> DataFrame:
     """Write the typed lines of accepted exports, partitioned by export,
@@ -53,7 +64,7 @@ def write_lines(assay: Assay, path: str) -> DataFrame:
         .parquet(path)
     )
     spark = lines.sparkSession
-    return spark.read.parquet(path).select(*LINE_TABLE_COLUMNS)
+    return spark.read.schema(LINE_TABLE_SCHEMA).parquet(path).select(*LINE_TABLE_COLUMNS)
 
 
 def write_lines_plain(assay: Assay, path: str) -> DataFrame:
@@ -62,7 +73,7 @@ def write_lines_plain(assay: Assay, path: str) -> DataFrame:
     the raw lines once for jobs that need several results."""
     assay.lines.select(*LINE_TABLE_COLUMNS).write.parquet(path)
     spark = assay.lines.sparkSession
-    return spark.read.parquet(path).select(*LINE_TABLE_COLUMNS)
+    return spark.read.schema(LINE_TABLE_SCHEMA).parquet(path).select(*LINE_TABLE_COLUMNS)
 
 
 # -- stage 2 and 3: cells and matrix files ---------------------------------
@@ -72,7 +83,7 @@ def file_stem(file_path: F.Column) -> F.Column:
     return F.regexp_replace(name, r"\.[^.]*$", "")
 
 
-def _frames(accepted: DataFrame) -> DataFrame:
+def matrix_frames(accepted: DataFrame) -> DataFrame:
     """Every (accepted export, result) pair: five files per export."""
     sfx = F.explode(F.array(*[F.lit(s) for s in M.SUFFIXES])).alias("suffix")
     return accepted.select("export_id", "file_path", sfx)
@@ -94,6 +105,7 @@ def write_matrix_files(spark: SparkSession, lines: DataFrame, files_dir: str, st
         .sortWithinPartitions("export_id", "output_name", "line_no")
         .select("export_id", "output_name", "text")
         .write.partitionBy("export_id", "output_name")
+        .option("maxRecordsPerFile", 0)
         .text(staging)
     )
     for part in S.glob(spark, f"{staging}/export_id=*/output_name=*/part-*"):
@@ -135,21 +147,21 @@ def export_outputs(
     ``{"_matrix": "_final"}``); results keep their standard suffix.
     """
     work_dir = work_dir or f"{out_dir}/_work/run-{uuid.uuid4().hex[:12]}"
-    write_quarantine(V.rejected_exports(assay.validation), f"{out_dir}/quarantine")
+    write_quarantine(V.rejected_exports(assay.validation), f"{out_dir}/quarantine", assay.accepted)
 
     staged = assay.staged(f"{work_dir}/lines")
 
     staged.cells_long.write.partitionBy("suffix").parquet(f"{work_dir}/cells")
-    cells = spark.read.parquet(f"{work_dir}/cells").select(
-        "export_id", "suffix", "variable", "filename", "value"
-    )
+    cells = spark.read.schema(
+        "export_id bigint, variable string, filename string, value double, suffix string"
+    ).parquet(f"{work_dir}/cells").select("export_id", "suffix", "variable", "filename", "value")
     rows = staged.compound_axis.select("export_id", "suffix", "variable", "row_rank")
     cols = staged.sample_axis.select("export_id", "suffix", "filename", "col_rank")
 
     accepted = broadcast_if_small(staged.accepted.select("export_id", "file_path"))
     names = {**{sfx: sfx for sfx in M.SUFFIXES}, **(suffix_names or {})}
     file_suffix = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])[F.col("suffix")]
-    frames = _frames(accepted).withColumn(
+    frames = matrix_frames(accepted).withColumn(
         "output_name", F.concat(file_stem(F.col("file_path")), file_suffix, F.lit(".csv"))
     )
     text = M.matrix_lines(cells, rows, cols, frames.select("export_id", "suffix")).join(
@@ -175,11 +187,26 @@ def export_outputs(
     )
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The exports that are rejected at present, with their reason."""
+    held = spark.read.schema("export_id bigint, file_path string, reason string").parquet(path)
+    return held.filter(F.col("reason").isNotNull()).select("export_id", "file_path", "reason")
+
+
+def write_quarantine(rejected: DataFrame, path: str, accepted: DataFrame | None = None) -> None:
     """Record rejected exports with their reason, replacing earlier rows of
-    the same exports."""
+    the same exports. An export in ``accepted`` that the table holds from an
+    earlier run gets an empty reason, which releases it."""
+    spark = rejected.sparkSession
+    rows = rejected.select("export_id", "file_path", "reason")
+    if accepted is not None and S.exists(spark, path):
+        S.shared_root(spark)
+        mended = accepted.select("export_id", "file_path").join(
+            read_quarantine(spark, path).select("export_id"), "export_id", "left_semi"
+        ).checkpoint()
+        rows = rows.unionByName(mended.withColumn("reason", F.lit(None).cast("string")))
     (
-        rejected.repartition("export_id")
+        rows.repartition("export_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("export_id")
@@ -194,14 +221,16 @@ def export_csv_files(
     standard_size: float,
     out_dir: str,
     suffix_names: dict[str, str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Raw instrument CSV exports and a calibration CSV in, five matrix
-    files per export out (plus manifest and quarantine under ``out_dir``)."""
+    files per export out (plus manifest and quarantine under ``out_dir``).
+    ``multi_line`` allows line breaks inside quoted fields."""
     from lipidgrid.sources import csv_exports
 
     if not (standard_size > 0 and standard_size < float("inf")):
         raise ValueError(f"standard_size must be a finite positive number, got {standard_size}")
-    tables = csv_exports.read_exports(spark, export_paths, curve_path, standard_size)
+    tables = csv_exports.read_exports(spark, export_paths, curve_path, standard_size, multi_line)
     return export_outputs(spark, Assay(tables), out_dir, suffix_names=suffix_names)
 
 
@@ -232,7 +261,7 @@ def write_manifest(accepted: DataFrame, path: str, run_at=None) -> None:
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path).select(
         "export_id", "batch_id", "curve_file", "standard_size", "run_at"
     )
 
@@ -294,6 +323,7 @@ def incremental_run(
     records = all_run_records(spark, run_records, records_path)
     pending = pending_exports(assay.accepted, records).select("export_id")
     todo = assay.accepted.join(broadcast_if_small(pending), "export_id", "left_semi")
+    S.shared_root(spark)
     todo = todo.checkpoint()
     if todo.isEmpty():
         return spark.createDataFrame([], RUN_RECORD_SCHEMA).select(
@@ -331,6 +361,12 @@ def newest_exports(accepted: DataFrame) -> DataFrame:
     )
 
 
+def read_results(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of a results table keyed by batch."""
+    held = spark.read.schema(RESULTS_SCHEMA).parquet(path).filter("is_cell")
+    return held.select("batch_id", "export_id", "variable", "filename", "pmol_es_is")
+
+
 def merge_latest(spark: SparkSession, corrected: DataFrame, accepted: DataFrame, path: str) -> DataFrame:
     """Upsert corrected cells into a results table keyed by batch.
 
@@ -338,10 +374,13 @@ def merge_latest(spark: SparkSession, corrected: DataFrame, accepted: DataFrame,
     the table holds (or the table lacks the batch), that batch's partition
     is replaced with the newest export's cells; rows of superseded exports
     disappear with it. Merging again, or in another order, changes nothing.
+    Each partition has one row without a cell, so that a newest export
+    without results still replaces the one before.
     """
+    S.shared_root(spark)
     incoming = newest_exports(accepted)
     if S.exists(spark, path):
-        held = spark.read.parquet(path).select(
+        held = spark.read.schema(RESULTS_SCHEMA).parquet(path).select(
             "batch_id", F.col("export_id").alias("h_export"), F.col("export_version").alias("h_version")
         ).distinct()
         newer = incoming.join(held, "batch_id", "left").filter(
@@ -350,13 +389,15 @@ def merge_latest(spark: SparkSession, corrected: DataFrame, accepted: DataFrame,
         ).select("batch_id", "export_id", "export_version")
         incoming = newer.checkpoint()
     cells = corrected.join(broadcast_if_small(incoming), "export_id").select(
-        "batch_id", "export_id", "export_version", "variable", "filename", "pmol_es_is"
+        "batch_id", "export_id", "export_version", "variable", "filename", "pmol_es_is", F.lit(True).alias("is_cell")
     )
+    heads = incoming.select("batch_id", "export_id", "export_version", F.lit(False).alias("is_cell"))
     (
-        cells.repartition("batch_id")
+        cells.unionByName(heads, allowMissingColumns=True)
+        .repartitionByRange("batch_id", "variable", "filename")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)
     )
-    return spark.read.parquet(path).select("batch_id", "export_id", "variable", "filename", "pmol_es_is")
+    return read_results(spark, path)

@@ -241,7 +241,8 @@ def dense_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lines of every matrix file, header (with byte-order mark) first."""
     a = Assay.from_dir(spark, data_dir).staged(f"{S.new_run_dir(spark, 'matrix_csv_text')}/lines")
-    return M.matrix_lines(a.cells_long, a.compound_axis, a.sample_axis)
+    frames = E.matrix_frames(a.accepted).select("export_id", "suffix")
+    return M.matrix_lines(a.cells_long, a.compound_axis, a.sample_axis, frames)
 
 
 def wide_matrix(spark: SparkSession, data_dir: str, export_id: int | None = None,
@@ -254,6 +255,7 @@ def wide_matrix(spark: SparkSession, data_dir: str, export_id: int | None = None
         if first is None:
             return spark.createDataFrame([], "variable string")
         export_id = first
+    a = Assay(a.tables, accepted=a.accepted.filter(F.col("export_id") == F.lit(export_id)))
     return M.wide_matrix(a.cells_long, a.compound_axis, a.sample_axis, export_id, suffix)
 
 
@@ -301,17 +303,28 @@ def incremental_export_run(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
+def _newest_only(a: Assay) -> Assay:
+    """The same run over the newest accepted export of each batch alone."""
+    newest = E.newest_exports(a.accepted).select("export_id")
+    return Assay(a.tables, accepted=a.accepted.join(newest, "export_id", "left_semi"))
+
+
 def latest_version_results(spark: SparkSession, data_dir: str, results_path: str | None = None) -> DataFrame:
     """Corrected cells of each batch's newest accepted export, upserted into
     a results table keyed by batch."""
     path = results_path or f"{S.new_run_dir(spark, 'latest_version_results')}/results"
-    a = Assay.from_dir(spark, data_dir)
+    a = _newest_only(Assay.from_dir(spark, data_dir))
     return E.merge_latest(spark, a.corrected_cells, a.accepted, path)
 
 
 def compound_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each analyte across all batches' newest exports: coverage and amounts."""
-    a = Assay.from_dir(spark, data_dir)
-    newest = E.newest_exports(a.accepted).select("batch_id", "export_id")
-    latest = a.corrected_cells.join(newest, "export_id")
+    a = _newest_only(Assay.from_dir(spark, data_dir))
+    latest = a.corrected_cells.join(a.accepted.select("batch_id", "export_id"), "export_id")
     return R.compound_overview(latest)
+
+
+def blank_subtraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected amounts less the mean of the same export's blank injections."""
+    a = Assay.from_dir(spark, data_dir)
+    return R.blank_subtraction(a.corrected_cells, P.typed_lines(a.tables.peak_exports, extra=("sample_type",)))

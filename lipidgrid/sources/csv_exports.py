@@ -18,32 +18,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lipidgrid.functions import expressions as X
-from lipidgrid.operators.joins import broadcast_if_small
 from lipidgrid.sources.tables import LabTables
 
-# Fields read per line; lines with more fields keep the first ones.
-MAX_FIELDS = 64
-
 
 def _wide_schema(n: int) -> str:
     return ", ".join(f"_c{i} string" for i in range(n))
 
 
-def read_csv_lines(spark: SparkSession, paths, max_fields: int = MAX_FIELDS,
-                   multi_line: bool = False) -> DataFrame:
+def _field_count(spark: SparkSession, paths) -> int:
+    """Upper bound of the fields of any line: one more than its commas."""
+    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    return 1 + (spark.read.text(paths).agg(F.max(commas)).first()[0] or 0)
+
+
+def read_csv_lines(spark: SparkSession, paths, multi_line: bool = False) -> DataFrame:
     """Every line of every file: (file_path, line_no, fields array).
 
     ``line_no`` counts from 1 for the header line. Doubled quotes inside
     quoted fields are unescaped; ``multi_line`` allows quoted line breaks
-    (a file is then read by one task).
+    (a file is then read by one task). Column names have no line breaks.
     """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    max_fields = _field_count(spark, paths)
     raw = (
         spark.read.schema(_wide_schema(max_fields))
         .option("header", False)
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
-        .csv(list(paths) if not isinstance(paths, str) else paths)
+        .csv(paths)
     )
     fields = F.array(*[F.col(f"_c{i}") for i in range(max_fields)])
     # the scan reports paths URL-encoded; protect literal '+' before decoding
@@ -97,15 +100,16 @@ def read_exports(
     export_paths,
     curve_path: str,
     standard_size: float,
-    max_fields: int = MAX_FIELDS,
+    multi_line: bool = False,
 ) -> LabTables:
     """Raw CSV exports and one calibration CSV as the lab's three tables.
 
     Each export file becomes one export (id: a hash of its path) that uses
     ``curve_path`` and ``standard_size``. Validation then applies as for
     any export: a file without ``Area`` in its header is rejected.
+    ``multi_line`` allows line breaks inside quoted fields.
     """
-    headers, data = split_header(read_csv_lines(spark, export_paths, max_fields))
+    headers, data = split_header(read_csv_lines(spark, export_paths, multi_line))
     export_id = F.xxhash64("file_path")
     curve_name = curve_path.rstrip("/").split("/")[-1]
     export_files = headers.select(
@@ -119,7 +123,7 @@ def read_exports(
         F.lit(None).cast("string").alias("instrument"),
         F.current_timestamp().alias("exported_at"),
     )
-    joined = data.join(broadcast_if_small(headers.select("file_path", "names")), "file_path")
+    joined = data.join(headers.select("file_path", "names"), "file_path")
     names, fields = F.col("names"), F.col("fields")
     peak_exports = joined.select(
         export_id.alias("export_id"),
@@ -131,22 +135,21 @@ def read_exports(
         _pick(names, fields, "Sample Type").alias("sample_type"),
         F.current_timestamp().alias("received_at"),
     )
-    return LabTables(peak_exports, export_files, read_curves(spark, curve_path, max_fields))
+    return LabTables(peak_exports, export_files, read_curves(spark, curve_path, multi_line))
 
 
-def read_curves(spark: SparkSession, path: str, max_fields: int = MAX_FIELDS) -> DataFrame:
+def read_curves(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A calibration CSV (``component``, ``formula``, ``applyto``,
-    ``amount``) as ``calibration_curves`` rows. A non-numeric amount is an
-    error, as the file is unusable."""
-    headers, data = split_header(read_csv_lines(spark, path, max_fields))
-    joined = data.join(broadcast_if_small(headers.select("file_path", "names")), "file_path")
+    ``amount``) as ``calibration_curves`` rows. Missing tokens are NULL in
+    every column; another non-numeric amount is an error, as the file is
+    unusable."""
+    headers, data = split_header(read_csv_lines(spark, path, multi_line))
+    joined = data.join(headers.select("file_path", "names"), "file_path")
     names, fields = F.col("names"), F.col("fields")
     name = path.rstrip("/").split("/")[-1]
     return joined.select(
         F.lit(name).alias("curve_file"),
         (F.col("line_no") - 1).cast("int").alias("line_no"),
-        _pick(names, fields, "component").alias("component"),
-        _pick(names, fields, "formula").alias("formula"),
-        _pick(names, fields, "applyto").alias("applyto"),
-        _pick(names, fields, "amount").cast("double").alias("amount"),
+        *[X.label(_pick(names, fields, c)).alias(c) for c in ("component", "formula", "applyto")],
+        X.label(_pick(names, fields, "amount")).cast("double").alias("amount"),
     )

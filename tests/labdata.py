@@ -1,6 +1,7 @@
 """Small invented lab tables for unit tests."""
 
 import datetime as dt
+import os
 
 from lipidgrid.sources.tables import LabTables
 
@@ -16,6 +17,11 @@ CURVE_SCHEMA = "curve_file string, line_no int, component string, formula string
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0)
 
 
+def sf_dir(name: str) -> str:
+    """A folder of the test tables, which TEST_DATA_DIR holds."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def peaks(spark, rows):
     """rows: (export_id, line_no, compound, filename, area[, sample_type])"""
     full = []

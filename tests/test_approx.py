@@ -28,7 +28,7 @@ def check_quantiles(rows, key, exact_groups, probs, names):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_area_quantiles(spark, scale):
-    from conftest import sf_dir
+    from labdata import sf_dir
 
     d = sf_dir(scale)
     from lipidgrid.operators import peaks as P
@@ -44,7 +44,7 @@ def test_area_quantiles(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_recovery_quantiles(spark, scale):
-    from conftest import sf_dir
+    from labdata import sf_dir
 
     d = sf_dir(scale)
     rec = Assay.from_dir(spark, d).recoveries.select("component", "recovery").toPandas()
@@ -56,7 +56,7 @@ def test_recovery_quantiles(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_distinct_samples_within_five_percent(spark, scale):
-    from conftest import sf_dir
+    from labdata import sf_dir
     from lipidgrid.operators import peaks as P
     from lipidgrid.sources import tables as T
 

@@ -52,3 +52,16 @@ def test_command_line_writes_renamed_files(spark, tmp_path, capsys):
     assert names == ["run 7_01subset.csv", "run 7_02unquantified.csv", "run 7_03quantified.csv",
                      "run 7_04standards.csv", "run 7_final.csv"]
     assert "run 7_final.csv: 1 compounds x 1 samples" in capsys.readouterr().out
+
+
+def test_wide_files_quoted_breaks_and_missing_tokens(spark, tmp_path):
+    # Invented export: Area stands in column 73, and one label holds a line break.
+    a = tmp_path / "wide.csv"
+    fill = ",".join(f"c{i}" for i in range(70))
+    a.write_text(f'Compound,Filename,{fill},Area\n"PC\n1",s1,{"," * 69},100\n')
+    c = tmp_path / "curves.csv"
+    c.write_text("component,formula,applyto,amount\nPC,lg(area)=1lg(pmol)+2,PC,NA\n")
+    t = csv_exports.read_exports(spark, [str(a)], str(c), 2.0, multi_line=True)
+    assert [(r["compound"], r["area"]) for r in t.peak_exports.collect()] == [("PC\n1", "100")]
+    assert [r["amount"] for r in t.calibration_curves.collect()] == [None]
+    assert [r["accepted"] for r in Assay(t).validation.collect()] == [True]

@@ -248,3 +248,19 @@ def test_export_csv_files_rejects_bad_mix_size(spark, tmp_path):
     for bad in (0.0, -1.0, float("nan"), float("inf")):
         with pytest.raises(ValueError):
             export_csv_files(spark, [str(tmp_path / "x.csv")], str(tmp_path / "c.csv"), bad, str(tmp_path / "o"))
+
+
+def test_blank_subtraction_by_hand(spark):
+    # Invented amounts: one blank, one sample measured less than the blank, one compound without a blank value.
+    cells = spark.createDataFrame(
+        [(1, "PC 1", "b", 2.0), (1, "PC 1", "s", 5.0), (1, "PC 2", "b", None), (1, "PC 2", "s", 1.0),
+         (1, None, "b", 3.0), (1, None, None, 1.0), (2, "PC 1", "b", 9.0)],
+        "export_id bigint, variable string, filename string, pmol_es_is double")
+    typed = spark.createDataFrame(
+        [(1, "b", "Blank"), (1, "b", "Unknown"), (1, "s", "Unknown"), (1, None, "Blank")],
+        "export_id bigint, filename string, sample_type string")
+    from lipidgrid.operators import reports
+
+    got = {tuple(r) for r in reports.blank_subtraction(cells, typed).collect()}
+    assert got == {(1, "PC 1", "s", 5.0, 2.0, 3.0), (1, "PC 2", "s", 1.0, None, None),
+                   (1, None, None, 1.0, 3.0, -2.0), (2, "PC 1", "b", 9.0, None, None)}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import sf_dir
+from labdata import sf_dir
 from rowcompare import assert_same_rows, duck_rows
 from lipidgrid.plans import jobs as J
 from lipidgrid.plans import reference_sql as R

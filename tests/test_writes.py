@@ -80,7 +80,7 @@ def test_latest_version_merge_order_does_not_matter(spark, tmp_path):
     E.merge_latest(spark, a.corrected_cells, a.accepted, p2)
 
     def snap(p):
-        return sorted(tuple(r) for r in spark.read.parquet(p).select(
+        return sorted(tuple(r) for r in E.read_results(spark, p).select(
             "batch_id", "export_id", "variable", "filename").collect())
 
     assert snap(p1) == snap(p2) == [(7, 11, "PC 1", "s1"), (7, 11, "PC 2", "s2"), (8, 12, "PC 1", "s9")]
@@ -140,3 +140,26 @@ def test_written_files_read_back_as_dense_cells(spark, sf0001, tmp_path):
                for row in body for i, v in enumerate(row[1:])]
         want = [("" if r["variable"] is None else r["variable"], r["col_rank"], r["value"]) for r in cells]
         assert got == want
+
+
+def test_quarantine_releases_mended_exports(spark, tmp_path):
+    curve = [("c.csv", 1, "PC", "lg(area)=1lg(pmol)+2", "PC", 5.0)]
+    lines = [(1, 2, "PC 1", "s1", "100")]
+    out = str(tmp_path / "out")
+    # Every export is rejected first; then its mix size is mended.
+    for size, held in ((0.0, [1]), (2.0, [])):
+        a = Assay(tables(spark, lines, [(1, "c.csv", size)], curve))
+        E.export_outputs(spark, a, out).collect()
+        assert [r["export_id"] for r in E.read_quarantine(spark, f"{out}/quarantine").collect()] == held
+
+
+def test_newest_export_without_results_replaces_the_one_before(spark, tmp_path):
+    curve = [("c.csv", 1, "PC", "lg(area)=1lg(pmol)+2", "PC", 5.0)]
+    lines = [(1, 2, "PC 1", "s1", "100"), (2, 2, "XX 1", "s1", "100")]
+    header = "Compound,Filename,Area"
+    a = Assay(tables(spark, lines, [(1, "c.csv", 2.0, header, 7, 1), (2, "c.csv", 2.0, header, 7, 2)], curve))
+    path = str(tmp_path / "results")
+    first = E.merge_latest(spark, a.corrected_cells, a.accepted.filter("export_id = 1"), path)
+    assert [tuple(r)[:3] for r in first.collect()] == [(7, 1, "PC 1")]
+    assert dict(first.dtypes)["batch_id"] == "bigint"
+    assert E.merge_latest(spark, a.corrected_cells, a.accepted, path).collect() == []
