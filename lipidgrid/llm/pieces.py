@@ -29,8 +29,8 @@ from lipidgrid.llm.shared import numbered, slices
 SPACE = "▁"
 PRE_TOKENS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 NEVER = float("-inf")
-#: Values that a task remembers between batches.
-CACHE_SIZE = 400_000
+#: Words and pairs of pieces that a worker remembers between batches.
+CACHED_WORDS, CACHED_PAIRS = 250_000, 500_000
 
 
 class Vocabulary:
@@ -48,6 +48,9 @@ class Vocabulary:
         self.byte_ids = {int(self.pieces[i][1:-1], 16): i for i in ids if model.is_byte(i)}
         self.unknown = model.unk_id()
         self.longest = max(map(len, self.ids))
+        self.stops = "".join(c for c in ".,;:!?" if not any(
+            a.isalpha() and b == c for p in self.ids for a, b in zip(p, p[1:])))
+        self.lattice = None
         if any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p, re.S) for p in self.ids):
             raise ValueError("pieces that reach over a word's end are not supported")
 
@@ -59,6 +62,11 @@ class Vocabulary:
             return [self.unknown]
         return [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
 
+    def raw(self) -> list[bytes]:
+        """What each id stands for in a text."""
+        values = {i: bytes([b]) for b, i in self.byte_ids.items()}
+        return [values.get(i, piece.replace(SPACE, " ").encode()) for i, piece in enumerate(self.pieces)]
+
 
 def _common(a: str, b: str) -> int:
     """Length of the common prefix."""
@@ -73,7 +81,8 @@ class Lattice:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.apart: dict[tuple[str, str], bool] = {}
-        self.ids = {piece: (i,) for piece, i in vocabulary.ids.items()}
+        self.ids = {piece: [i] for piece, i in vocabulary.ids.items()}
+        self.known: dict[str, dict[str, object]] = {"encode": {}, "count": {}}
 
     def _merged(self, text: str) -> list[str]:
         """``text`` after all merges, best-scored and then leftmost pair first."""
@@ -91,7 +100,7 @@ class Lattice:
 
     def _stays_apart(self, left: str, right: str) -> bool:
         """Whether merging leaves the two pieces as they are; remembered in ``apart``."""
-        if len(self.apart) > CACHE_SIZE:
+        if len(self.apart) > CACHED_PAIRS:
             self.apart.clear()
         known = self.apart[left, right] = self._merged(left + right) == [x for x in (left, right) if x]
         return known
@@ -131,10 +140,11 @@ class Lattice:
             while end:
                 piece = last[end]
                 if piece not in ids:
-                    ids[piece] = tuple(self.vocabulary.ids_of(piece))
-                path.append(piece)
+                    ids[piece] = self.vocabulary.ids_of(piece)
+                path.append(ids[piece])
                 end -= len(piece)
-            out[word] = [i for piece in reversed(path) for i in ids[piece]]
+            path.reverse()
+            out[word] = list(chain.from_iterable(path))
         return out
 
     def count(self, words: Iterable[str]) -> dict[str, int]:
@@ -151,6 +161,23 @@ class Lattice:
         return out
 
 
+    def values(self, words: Iterable[str], what: str) -> list:
+        """``encode`` or ``count`` of each word, remembered between batches.
+
+        No piece joins a letter with the stops after it, so a word and its
+        stops are looked up apart.
+        """
+        known, stops = self.known[what], self.vocabulary.stops
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        cut = [
+            (w[:n], w[n:]) if w[-1] in stops and (n := len(w.rstrip(stops))) and w[n - 1].isalpha() else (w, "")
+            for w in words
+        ]
+        known.update(getattr(self, what)({part for pair in cut for part in pair if part not in known}))
+        return [known[a] + known[b] if b else known[a] for a, b in cut]
+
+
 def pre_tokens(text: str | None) -> list[str]:
     """Pre-tokens of a text; none for a null or empty one."""
     return PRE_TOKENS.findall(SPACE + text.replace(" ", SPACE)) if text else []
@@ -163,19 +190,17 @@ def _distinct(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, words, np.array([len(f) for f in found], np.int64)
 
 
-def _known(words: np.ndarray, cache: dict, compute) -> list:
-    """Values of the words, computing those that the cache lacks."""
-    if len(cache) > CACHE_SIZE:
-        cache.clear()
-    cache.update(compute([w for w in words if w not in cache]))
-    return [cache[w] for w in words]
+def _lattice(vocabulary: Vocabulary) -> Lattice:
+    """The worker's own lattice, kept for its next tasks."""
+    vocabulary.lattice = vocabulary.lattice or Lattice(vocabulary)
+    return vocabulary.lattice
 
 
 def _encoded(vocabulary, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    lattice, cache = Lattice(vocabulary.value), {}
+    lattice = _lattice(vocabulary.value)
     for part in slices(frames):
         codes, words, counts = _distinct(part["text"])
-        ids = _known(words, cache, lattice.encode)
+        ids = lattice.values(words, "encode")
         sizes = np.array([len(i) for i in ids], np.int64)
         flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
         lengths, first = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
@@ -186,10 +211,10 @@ def _encoded(vocabulary, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 
 
 def _counted(vocabulary, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    lattice, cache = Lattice(vocabulary.value), {}
+    lattice = _lattice(vocabulary.value)
     for part in slices(frames):
         codes, words, counts = _distinct(part["text"])
-        sizes = np.array(_known(words, cache, lattice.count), np.int64)
+        sizes = np.array(lattice.values(words, "count"), np.int64)
         totals = np.bincount(np.repeat(np.arange(len(part)), counts), sizes[codes], len(part))
         yield part.drop(columns="text").assign(n_tokens=totals.astype(np.int64))
 
@@ -211,12 +236,10 @@ def token_counts(spark: SparkSession, docs: DataFrame, model_file: str) -> DataF
     return docs.select("doc_id", "text").mapInPandas(partial(_counted, vocabulary), "doc_id long, n_tokens long")
 
 
-def _joined(vocabulary: Vocabulary, ids: Iterable[int] | None) -> str | None:
+def _joined(raw: list[bytes], ids: np.ndarray | None) -> str | None:
     if ids is None:
         return None
-    values = {i: bytes([b]) for b, i in vocabulary.byte_ids.items()}
-    raw = b"".join(values.get(i) or vocabulary.pieces[i].replace(SPACE, " ").encode() for i in ids)
-    return raw.decode("utf-8", "replace")[1:]
+    return b"".join(map(raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 def decode(spark: SparkSession, encoded: DataFrame, model_file: str) -> DataFrame:
@@ -224,7 +247,7 @@ def decode(spark: SparkSession, encoded: DataFrame, model_file: str) -> DataFram
 
     Inverts ``encode`` exactly, but for U+2581, which the vocabulary reads as a space.
     """
-    sent = spark.sparkContext.broadcast(Vocabulary(model_file))
+    sent = spark.sparkContext.broadcast(Vocabulary(model_file).raw())
 
     @F.pandas_udf(StringType())
     def text(ids: pd.Series) -> pd.Series:
