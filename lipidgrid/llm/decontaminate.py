@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from lipidgrid.llm.shared import slices
+from lipidgrid.llm.shared import bound_batches, slices
 from lipidgrid.llm.shingles import shingle_hashes, word_hashes
 
 BLOCKS, FLIPS = 5, 2
@@ -156,6 +156,7 @@ def with_leaks(
 
 
 def _finder(spark: SparkSession, index: BenchmarkIndex):
+    bound_batches(spark)
     sent = spark.sparkContext.broadcast(index)
 
     @F.pandas_udf(LEAKS)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lipidgrid.llm.components import components
-from lipidgrid.llm.shared import mixed, slices, staged
+from lipidgrid.llm.shared import bound_batches, mixed, slices, staged
 from lipidgrid.llm.shingles import shingle_hashes, word_hashes
 
 #: Shingles of one block of documents; two blocks meet in a task.
@@ -144,6 +144,7 @@ def similar_groups(
     Null texts and texts without words link to nothing and have their own
     doc_id as class_id; so does any document without a partner.
     """
+    bound_batches(spark)
     length = prefix_length(threshold, trees, recall)
     texts = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("digest")).where(
         F.col("text").isNotNull()

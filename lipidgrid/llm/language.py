@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from lipidgrid.llm.shared import labelled_sample, numbered, slices
+from lipidgrid.llm.shared import bound_batches, labelled_sample, numbered, slices
 
 WORD = re.compile(r"[^\W\d_]+")
 RUNS = (5, 4, 3, 2, 1)
@@ -120,6 +120,7 @@ def with_language(spark: SparkSession, docs: DataFrame, model: LanguageModel) ->
     Texts that are null or have no letter get ``und`` and 0. All rows and
     other columns are kept.
     """
+    bound_batches(spark)
     sent = spark.sparkContext.broadcast(model)
     kind = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lipidgrid.llm.shared import mixed, staged
+from lipidgrid.llm.shared import bound_batches, mixed, staged
 
 SLOTS = 4
 MAX_KICKS = 200
@@ -233,6 +233,7 @@ class LineIndex:
         by line feeds. Adds ``n_lines`` (lines before) and ``n_dropped``.
         Columns of ``docs`` with these names are replaced.
         """
+        bound_batches(self.spark)
         docs = docs.drop("n_lines", "n_dropped")
         digest_of_text = F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
         lines = docs.select(

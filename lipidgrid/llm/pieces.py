@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from lipidgrid.llm.shared import numbered, slices
+from lipidgrid.llm.shared import bound_batches, numbered, slices
 
 SPACE = "▁"
 PRE_TOKENS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 NEVER = float("-inf")
-#: Words and pairs of pieces that a worker remembers between batches.
-CACHED_WORDS, CACHED_PAIRS = 250_000, 500_000
+#: Words and pairs of pieces that a task remembers between batches.
+CACHED_WORDS, CACHED_PAIRS = 100_000, 300_000
 
 
 class Vocabulary:
@@ -50,7 +50,6 @@ class Vocabulary:
         self.longest = max(map(len, self.ids))
         self.stops = "".join(c for c in ".,;:!?" if not any(
             a.isalpha() and b == c for p in self.ids for a, b in zip(p, p[1:])))
-        self.lattice = None
         if any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p, re.S) for p in self.ids):
             raise ValueError("pieces that reach over a word's end are not supported")
 
@@ -190,14 +189,8 @@ def _distinct(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, words, np.array([len(f) for f in found], np.int64)
 
 
-def _lattice(vocabulary: Vocabulary) -> Lattice:
-    """The worker's own lattice, kept for its next tasks."""
-    vocabulary.lattice = vocabulary.lattice or Lattice(vocabulary)
-    return vocabulary.lattice
-
-
 def _encoded(vocabulary, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    lattice = _lattice(vocabulary.value)
+    lattice = Lattice(vocabulary.value)
     for part in slices(frames):
         codes, words, counts = _distinct(part["text"])
         ids = lattice.values(words, "encode")
@@ -211,7 +204,7 @@ def _encoded(vocabulary, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 
 
 def _counted(vocabulary, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    lattice = _lattice(vocabulary.value)
+    lattice = Lattice(vocabulary.value)
     for part in slices(frames):
         codes, words, counts = _distinct(part["text"])
         sizes = np.array(lattice.values(words, "count"), np.int64)
@@ -225,6 +218,7 @@ def encode(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
     Null and empty texts have no ids. All rows and columns are kept; a
     column named ``ids`` is replaced.
     """
+    bound_batches(spark)
     docs = docs.drop("ids")
     schema = StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType()))])
     return docs.mapInPandas(partial(_encoded, spark.sparkContext.broadcast(Vocabulary(model_file))), schema)
@@ -232,6 +226,7 @@ def encode(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, n_tokens) of every row: the number of ids that ``encode`` gives its text."""
+    bound_batches(spark)
     vocabulary = spark.sparkContext.broadcast(Vocabulary(model_file))
     return docs.select("doc_id", "text").mapInPandas(partial(_counted, vocabulary), "doc_id long, n_tokens long")
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType
 from zstandard import DICT_TYPE_RAWCONTENT, ZstdCompressionDict, ZstdCompressor
 
 from lipidgrid.llm.linear import LogisticModel
-from lipidgrid.llm.shared import labelled_sample
+from lipidgrid.llm.shared import bound_batches, labelled_sample
 
 #: Bytes of text in a dictionary; texts are compressed in pieces so that it serves all of them.
 DICTIONARY_BYTES, PIECE_BYTES = 110_000, 2_048
@@ -92,6 +92,7 @@ def with_quality(spark: SparkSession, docs: DataFrame, model: CompressionModel)
     Null texts score as empty ones. All rows and columns are kept; a column
     named ``score`` is replaced.
     """
+    bound_batches(spark)
     sent = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf(DoubleType())

@@ -12,8 +12,21 @@ from pyspark.sql import functions as F
 
 from lipidgrid.plans.storage import new_run_dir
 
+#: Rows that Spark hands to Python at once, for texts of a few thousand letters.
+ROWS_PER_BATCH = 1_000
 #: Characters of text handled at once inside a task; bounds a worker's memory.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand whole texts to Python in small batches.
+
+    Lowers ``spark.sql.execution.arrow.maxRecordsPerBatch`` in the session,
+    whose default suits short rows; a lower setting stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= ROWS_PER_BATCH:
+        spark.conf.set(name, ROWS_PER_BATCH)
 
 
 def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

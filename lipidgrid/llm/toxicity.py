@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from lipidgrid.llm.linear import sigmoid
-from lipidgrid.llm.shared import labelled_sample, numbered, slices
+from lipidgrid.llm.shared import bound_batches, labelled_sample, numbered, slices
 
 WORD = re.compile(r"\w+")
 #: Bound of the labelled texts that are gathered to fit the chain.
@@ -175,6 +175,7 @@ def with_toxicity(spark: SparkSession, docs: DataFrame, chain: ToxicityChain) ->
     Null and empty texts are judged as texts without words. All rows are
     kept; columns named like a category are replaced.
     """
+    bound_batches(spark)
     sent = spark.sparkContext.broadcast(chain)
 
     @F.pandas_udf(ArrayType(DoubleType()))
