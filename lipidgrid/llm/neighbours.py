@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: Lines, and the share of their windows that a candidate must fall into.
 PROJECTIONS, COLLISIONS = 128, 0.8
 #: First half-width of a window and the factor by which it widens.
-WIDTH, WIDEN = 1.2, 1.08
+WIDTH, WIDEN = 1.6, 1.08
 #: Share of a block that must pass before the windows stop widening.
 VERIFIED = 0.15
 BLOCK_ROWS, BLOCK_QUERIES = 8_192, 1_024
