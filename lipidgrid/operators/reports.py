@@ -41,12 +41,12 @@ def exact_median(df: DataFrame, key: str, value: str, partitions: int | None = N
 
     spark = df.sparkSession
     shared_root(spark)
-    n_parts = partitions or max(spark.sparkContext.defaultParallelism, 1) * 4
+    counted = [partitions] if partitions else []
     vals = df.select(F.col(key).alias("_k"), F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     # Partition ids are fixed by writing the ranged rows once (a reliable
     # checkpoint); both uses below then see the same ids.
     ranged = (
-        vals.repartitionByRange(n_parts, "_k", "_v")
+        vals.repartitionByRange(*counted, "_k", "_v")
         .withColumn("_p", F.spark_partition_id())
         .checkpoint()
     )
@@ -387,3 +387,80 @@ def blank_subtraction(corrected_cells: DataFrame, typed: DataFrame) -> DataFrame
         "export_id", "variable", "filename", "pmol_es_is", "blank_pmol",
         (F.col("pmol_es_is") - F.col("blank_pmol")).alias("net_pmol"),
     )
+
+
+def standard_drift(recs: DataFrame, max_loss: float = 0.2) -> DataFrame:
+    """Recovery of each standard along an export's injections.
+
+    Samples are numbered in the order of the standard's first line in each
+    (equal lines by sample label). A straight line is fitted to the samples
+    with a finite mean recovery; the standard declines if the line loses more
+    than ``max_loss`` of its start by the last sample. Fewer than two such
+    samples leave start, end and verdict NULL.
+    """
+    standard = ["export_id", "variable", "component"]
+    samples = recs.groupBy(*standard, "filename").agg(
+        X.safe_mean("recovery").alias("recovery"), F.min("line_no").alias("first_line")
+    )
+    order = Window.partitionBy(*standard).orderBy("first_line", "filename")
+    numbered = samples.select(
+        *standard, F.row_number().over(order).cast("double").alias("number"), _finite("recovery").alias("recovery")
+    )
+    fitted = numbered.groupBy(*standard).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count("recovery").alias("measured"),
+        F.regr_slope("recovery", "number").alias("slope"),
+        F.regr_intercept("recovery", "number").alias("intercept"),
+    )
+
+    def at(number) -> F.Column:
+        return F.when(F.col("measured") >= 2, F.col("intercept") + F.col("slope") * number)
+
+    return fitted.select(
+        *standard, "samples", "measured", at(F.lit(1)).alias("start_recovery"), at(F.col("samples")).alias("end_recovery")
+    ).withColumn("declining", F.col("end_recovery") < (1 - max_loss) * F.col("start_recovery"))
+
+
+def export_summary_by_instrument(
+    export_files: DataFrame, validation: DataFrame, peak_exports: DataFrame, recs: DataFrame
+) -> DataFrame:
+    """Per instrument and month of export: accepted and rejected exports,
+    their lines, and the exact median of their finite recoveries."""
+    group = F.struct("instrument", F.trunc("exported_at", "month").alias("month")).alias("g")
+    exports = export_files.select("export_id", group).join(validation.select("export_id", "accepted"), "export_id")
+    lines = peak_exports.groupBy("export_id").agg(F.count(F.lit(1)).alias("lines"))
+    totals = exports.join(lines, "export_id", "left").groupBy("g").agg(
+        F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
+        F.count(F.when(~F.col("accepted"), 1)).alias("rejected"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
+    )
+    values = recs.select("export_id", _finite("recovery").alias("recovery")).join(exports, "export_id")
+    medians = exact_median(values, "g", "recovery")
+    return totals.join(medians, "g", "left").select(
+        "g.instrument", "g.month", "accepted", "rejected", "lines", F.col("median").alias("median_recovery")
+    )
+
+
+def aligned_study_results(latest: DataFrame, typed: DataFrame) -> DataFrame:
+    """Newest amounts of all batches, scaled so that their QC samples agree.
+
+    Per batch and analyte the median positive amount of the QC samples is
+    brought to the median of these medians over all batches. Without a QC
+    amount the aligned amount is NULL.
+    """
+    qc = typed.filter((F.col("sample_type") == "QC") & F.col("filename").isNotNull()).select(
+        "export_id", "filename"
+    ).distinct()
+    positive = X.is_finite("pmol_es_is") & (F.col("pmol_es_is") > 0)
+    measured = latest.filter(positive).join(qc, ["export_id", "filename"], "left_semi")
+    levels = exact_median(
+        measured.select(F.struct("batch_id", "variable").alias("g"), "pmol_es_is"), "g", "pmol_es_is"
+    ).select("g", F.col("g.variable").alias("variable"), F.col("median").alias("qc_pmol"))
+    targets = exact_median(levels, "variable", "qc_pmol").select(
+        F.col("variable").alias("_v"), F.col("median").alias("target")
+    )
+    scales = levels.join(targets, F.col("variable").eqNullSafe(F.col("_v"))).select("g", "qc_pmol", "target")
+    return latest.withColumn("g", F.struct("batch_id", "variable")).join(scales, "g", "left").select(
+        "batch_id", "export_id", "variable", "filename", "pmol_es_is", "qc_pmol",
+        (F.col("pmol_es_is") * F.col("target") / F.col("qc_pmol")).alias("aligned_pmol"),
+    )

@@ -133,8 +133,7 @@ def _is_hex(s: str) -> bool:
 
 
 def export_outputs(
-    spark: SparkSession, assay: Assay, out_dir: str, work_dir: str | None = None, run_at=None,
-    suffix_names: dict[str, str] | None = None,
+    spark: SparkSession, assay: Assay, out_dir: str, run_at=None, suffix_names: dict[str, str] | None = None
 ) -> DataFrame:
     """Write the five matrix files of every accepted export in ``assay``,
     the quarantine list and the manifest; return one row per export and
@@ -142,11 +141,12 @@ def export_outputs(
 
     ``out_dir`` holds what users read and what later runs replace:
     ``files/``, ``manifest/`` and ``quarantine/``. Intermediate tables
-    (typed lines, long cells) go to ``work_dir``, a fresh folder per run.
+    (typed lines, long cells) go to a fresh folder per run, which is removed
+    once all files are in place.
     ``suffix_names`` renames the file suffixes (for example
     ``{"_matrix": "_final"}``); results keep their standard suffix.
     """
-    work_dir = work_dir or f"{out_dir}/_work/run-{uuid.uuid4().hex[:12]}"
+    work_dir = f"{out_dir}/_work/run-{uuid.uuid4().hex[:12]}"
     write_quarantine(V.rejected_exports(assay.validation), f"{out_dir}/quarantine", assay.accepted)
 
     staged = assay.staged(f"{work_dir}/lines")
@@ -174,7 +174,7 @@ def export_outputs(
     n_rows = rows.groupBy("export_id", "suffix").agg(F.count(F.lit(1)).alias("compounds"))
     n_cols = cols.groupBy("export_id", "suffix").agg(F.count(F.lit(1)).alias("samples"))
     zero = F.lit(0).cast("long")
-    return (
+    summary = (
         frames.join(n_rows, ["export_id", "suffix"], "left")
         .join(n_cols, ["export_id", "suffix"], "left")
         .select(
@@ -185,6 +185,12 @@ def export_outputs(
             F.coalesce("samples", zero).alias("samples"),
         )
     )
+    S.shared_root(spark)
+    summary = summary.checkpoint()
+    for axis in (staged.compound_axis, staged.sample_axis):
+        axis.unpersist()
+    S.remove_own(spark, work_dir)
+    return summary
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

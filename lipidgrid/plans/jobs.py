@@ -21,6 +21,7 @@ from lipidgrid.operators import validation as V
 from lipidgrid.plans import export as E
 from lipidgrid.plans import storage as S
 from lipidgrid.plans.assay import Assay
+from lipidgrid.plans.delivered import delivered_vs_current as compare_delivered
 from lipidgrid.sources import tables as T
 
 
@@ -50,9 +51,13 @@ def curve_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.curve_file_validation(T.calibration_curves(spark, data_dir))
 
 
-def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acceptance of every export file, with the reason for a rejection."""
-    return Assay.from_dir(spark, data_dir).validation.select("export_id", "accepted", "reason")
+def export_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Acceptance of every export file, with the reason for a rejection.
+    Rejected exports are kept in the quarantine table of ``out_dir``."""
+    a = Assay.from_dir(spark, data_dir)
+    out_dir = out_dir or S.new_run_dir(spark, "export_validation")
+    E.write_quarantine(V.rejected_exports(a.validation), f"{out_dir}/quarantine", a.accepted)
+    return a.validation.select("export_id", "accepted", "reason")
 
 
 def curve_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,11 +289,17 @@ def run_manifest(spark: SparkSession, data_dir: str, manifest_path: str | None =
     return E.read_manifest(spark, path).join(a.accepted.select("export_id"), "export_id", "left_semi")
 
 
-def restart_pending_exports(spark: SparkSession, data_dir: str, records_path: str | None = None) -> DataFrame:
-    """Accepted exports that still need a complete run, and why."""
-    a = Assay.from_dir(spark, data_dir)
-    records = E.all_run_records(spark, T.run_records(spark, data_dir), records_path)
-    return E.pending_exports(a.accepted, records)
+def restart_pending_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Finish what a stop left open: export every accepted export without a
+    complete run, replace its partial files and append its run record.
+    Returns the exports that were open before, and why."""
+    out_dir = out_dir or S.new_run_dir(spark, "restart_pending_exports")
+    a, earlier = Assay.from_dir(spark, data_dir), T.run_records(spark, data_dir)
+    records = f"{out_dir}/run_records"
+    S.shared_root(spark)
+    pending = E.pending_exports(a.accepted, E.all_run_records(spark, earlier, records)).checkpoint()
+    E.incremental_run(spark, a.tables, earlier, out_dir, records)
+    return pending
 
 
 def incremental_export_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -328,3 +339,28 @@ def blank_subtraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected amounts less the mean of the same export's blank injections."""
     a = Assay.from_dir(spark, data_dir)
     return R.blank_subtraction(a.corrected_cells, P.typed_lines(a.tables.peak_exports, extra=("sample_type",)))
+
+
+def standard_drift(spark: SparkSession, data_dir: str, max_loss: float = 0.2) -> DataFrame:
+    """Internal standards whose recovery falls along an export's injections."""
+    return R.standard_drift(Assay.from_dir(spark, data_dir).recoveries, max_loss)
+
+
+def export_summary_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports, lines and median recovery per instrument and month."""
+    a = Assay.from_dir(spark, data_dir)
+    return R.export_summary_by_instrument(
+        a.tables.export_files, a.validation, a.tables.peak_exports, a.recoveries
+    )
+
+
+def delivered_vs_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final amounts as last delivered beside what a run gives today."""
+    a = Assay.from_dir(spark, data_dir)
+    return compare_delivered(a.tables, a.accepted, T.run_records(spark, data_dir))
+
+
+def aligned_study_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One study table of all batches' newest amounts, aligned by QC samples."""
+    latest = latest_version_results(spark, data_dir)
+    return R.aligned_study_results(latest, P.typed_lines(T.peak_exports(spark, data_dir), extra=("sample_type",)))

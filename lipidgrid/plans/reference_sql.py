@@ -532,3 +532,85 @@ SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS window_start,
        count(*) AS lines, count(DISTINCT export_id) AS exports
 FROM peak_exports GROUP BY 1
 """
+
+STANDARD_DRIFT_SQL = PRELUDE_SQL + r"""
+, samples AS (
+  SELECT export_id, variable, component, filename, min(line_no) AS first_line,
+         CASE WHEN isfinite(avg(recovery)) THEN avg(recovery) END AS recovery
+  FROM recoveries GROUP BY ALL
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY export_id, variable, component
+                               ORDER BY first_line, filename NULLS FIRST) AS x
+  FROM samples
+), sums AS (
+  SELECT export_id, variable, component, count(*) AS samples, count(recovery) AS measured,
+         regr_slope(recovery, x) AS slope, regr_intercept(recovery, x) AS base
+  FROM numbered GROUP BY ALL
+), line AS (
+  SELECT export_id, variable, component, samples, measured,
+         CASE WHEN measured >= 2 THEN base + slope END AS start_recovery,
+         CASE WHEN measured >= 2 THEN base + slope * samples END AS end_recovery
+  FROM sums
+)
+SELECT *, end_recovery < 0.8 * start_recovery AS declining FROM line
+"""
+
+EXPORT_SUMMARY_BY_INSTRUMENT_SQL = PRELUDE_SQL + r"""
+, exports AS (
+  SELECT e.export_id, e.instrument, CAST(date_trunc('month', e.exported_at) AS DATE) AS month, v.reason IS NULL AS ok
+  FROM export_files e JOIN validation v USING (export_id)
+), n AS (SELECT export_id, count(*) AS lines FROM peak_exports GROUP BY ALL
+), med AS (
+  SELECT e.instrument, e.month, median(r.recovery) AS m
+  FROM exports e JOIN recoveries r USING (export_id) WHERE isfinite(r.recovery) GROUP BY ALL
+), totals AS (
+  SELECT instrument, month, count(*) FILTER (WHERE ok) AS accepted, count(*) FILTER (WHERE NOT ok) AS rejected,
+         CAST(coalesce(sum(lines), 0) AS BIGINT) AS lines
+  FROM exports LEFT JOIN n USING (export_id) GROUP BY ALL
+)
+SELECT t.instrument, t.month, t.accepted, t.rejected, t.lines, med.m AS median_recovery
+FROM totals t LEFT JOIN med ON med.instrument IS NOT DISTINCT FROM t.instrument AND med.month = t.month
+"""
+
+# The corrected cells twice: once over the tables as they are, once over what the last complete run saw.
+DELIVERED_VS_CURRENT_SQL = r"""
+WITH runs AS (
+  SELECT * FROM run_records WHERE status = 'succeeded' AND files_written = 5
+  QUALIFY row_number() OVER (PARTITION BY export_id ORDER BY run_at DESC, run_id DESC) = 1
+), now_cells AS (""" + CORRECTED_CELLS_SQL + r"""
+), usable AS (""" + EXPORT_VALIDATION_SQL + r"""
+), old_cells AS (
+  WITH export_files AS (
+    SELECT e.* REPLACE (r.curve_file AS curve_file, r.standard_size AS standard_size)
+    FROM main.export_files e JOIN runs r USING (export_id)
+  ), peak_exports AS (
+    SELECT p.* FROM main.peak_exports p JOIN runs r USING (export_id) WHERE p.received_at <= r.run_at
+  ), """ + CORRECTED_CELLS_SQL.strip().removeprefix("WITH") + r"""
+), cells AS (
+  SELECT export_id, variable, filename, max(old) AS old_pmol, max(new) AS new_pmol
+  FROM (SELECT export_id, variable, filename, pmol_es_is AS old, NULL AS new FROM old_cells
+        UNION ALL SELECT export_id, variable, filename, NULL, pmol_es_is FROM now_cells)
+  GROUP BY ALL
+)
+SELECT c.export_id, c.variable, c.filename, r.run_id, c.old_pmol, c.new_pmol,
+       CASE WHEN c.old_pmol = 0 THEN CASE WHEN c.new_pmol > 0 THEN CAST('inf' AS DOUBLE) END
+            WHEN isinf(c.old_pmol) AND isinf(c.new_pmol) THEN NULL
+            ELSE c.new_pmol / c.old_pmol END AS ratio
+FROM cells c JOIN runs r USING (export_id) JOIN usable u ON u.export_id = c.export_id AND u.accepted
+"""
+
+ALIGNED_STUDY_RESULTS_SQL = r"""
+WITH latest AS (""" + LATEST_VERSION_RESULTS_SQL + r"""
+), qc AS (
+  SELECT DISTINCT export_id, filename FROM peak_exports WHERE sample_type = 'QC'
+), levels AS (
+  SELECT l.batch_id, l.variable, median(l.pmol_es_is) AS qc_pmol
+  FROM latest l JOIN qc USING (export_id, filename)
+  WHERE l.pmol_es_is > 0 AND isfinite(l.pmol_es_is) GROUP BY ALL
+), targets AS (SELECT variable, median(qc_pmol) AS target FROM levels GROUP BY ALL)
+SELECT l.batch_id, l.export_id, l.variable, l.filename, l.pmol_es_is, v.qc_pmol,
+       l.pmol_es_is * t.target / v.qc_pmol AS aligned_pmol
+FROM latest l
+LEFT JOIN levels v ON v.batch_id = l.batch_id AND v.variable IS NOT DISTINCT FROM l.variable
+LEFT JOIN targets t ON t.variable IS NOT DISTINCT FROM l.variable
+"""

@@ -48,6 +48,10 @@ CASES = [
     ("dense_matrix_cells", R.DENSE_MATRIX_CELLS_SQL),
     ("full_export", R.FULL_EXPORT_SQL),
     ("compound_overview", R.COMPOUND_OVERVIEW_SQL),
+    ("standard_drift", R.STANDARD_DRIFT_SQL),
+    ("export_summary_by_instrument", R.EXPORT_SUMMARY_BY_INSTRUMENT_SQL),
+    ("delivered_vs_current", R.DELIVERED_VS_CURRENT_SQL),
+    ("aligned_study_results", R.ALIGNED_STUDY_RESULTS_SQL),
 ]
 
 
