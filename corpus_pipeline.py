@@ -26,8 +26,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that stand in ten documents or more; documents left without text go."""
-    cleaned = line_dedup.drop_shared_lines(spark, docs, min_docs=10)
+    """Drop lines that stand in ten documents or more; documents left without text go.
+
+    The first document that holds such a line keeps it, so one copy of a text
+    that occurs often stays whole.
+    """
+    cleaned = line_dedup.drop_shared_lines(spark, docs, min_docs=10, keep_first=True)
     emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"(?U)\S")
     return cleaned.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 

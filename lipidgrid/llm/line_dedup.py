@@ -226,26 +226,34 @@ class LineIndex:
 
         return lines.mapInPandas(probe, lines.schema)
 
-    def clean(self, docs: DataFrame) -> DataFrame:
+    def clean(self, docs: DataFrame, keep_first: bool = False) -> DataFrame:
         """``docs`` without the lines that stand in at least ``min_docs`` documents.
 
         Keeps every row and column; ``text`` holds the lines that stay, joined
         by line feeds. Adds ``n_lines`` (lines before) and ``n_dropped``.
-        Columns of ``docs`` with these names are replaced.
+        Columns of ``docs`` with these names are replaced. With ``keep_first``
+        a shared line stays in the document with the least ``doc_id`` that
+        holds it.
         """
         bound_batches(self.spark)
         docs = docs.drop("n_lines", "n_dropped")
         digest_of_text = F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
         lines = docs.select(
-            digest_of_text.alias("text_digest"), F.posexplode(line_digests(F.col("text"))).alias("pos", "digest")
+            digest_of_text.alias("text_digest"), *(["doc_id"] if keep_first else []),
+            F.posexplode(line_digests(F.col("text"))).alias("pos", "digest"),
         ).where(F.col("digest").isNotNull())
         shared = self.counts.where(F.col("n_docs") >= self.min_docs).select("digest")
-        gone = (
-            self._suspects(lines).join(shared, "digest")
-            .groupBy("text_digest").agg(F.collect_set("pos").alias("_gone"))
-        )
+        found = self._suspects(lines).join(shared, "digest")
         # Equal texts lose equal lines, so the text itself is the key and ids may repeat or be null.
+        if keep_first:
+            gone = self._all_but_first(found)
+        else:
+            gone = found.groupBy("text_digest").agg(F.collect_set("pos").alias("_gone"))
         marked = docs.withColumn("text_digest", digest_of_text).join(gone, "text_digest", "left")
+        if keep_first:
+            is_first = F.col("_kept").isNotNull() & marked["doc_id"].eqNullSafe(F.col("_first_id"))
+            marked = marked.withColumn(
+                "_gone", F.when(is_first, F.array_except("_gone", "_kept")).otherwise(F.col("_gone")))
         text, dropped = F.coalesce(F.col("text"), F.lit("")), F.coalesce(F.size("_gone"), F.lit(0))
         return marked.select(
             *[_without(text, F.col("_gone")).alias("text") if c == "text" else marked[f"`{c}`"] for c in docs.columns],
@@ -253,6 +261,20 @@ class LineIndex:
             F.when(F.col("_gone").isNull(), 0).otherwise(dropped).cast("long").alias("n_dropped"),
         )
 
+    def _all_but_first(self, found: DataFrame) -> DataFrame:
+        """Per text: its shared lines, its least document, and the lines that this document keeps.
+
+        ``found`` has a row (text_digest, doc_id, pos, digest) per shared line.
+        """
+        texts = staged(self.spark, found.groupBy("text_digest").agg(
+            F.min("doc_id").alias("_first_id"), F.collect_set(F.struct("pos", "digest")).alias("lines")
+        ), "shared_lines")
+        lines = texts.select("text_digest", "_first_id", F.inline("lines"))
+        holder = F.struct(F.col("_first_id").isNull().alias("no_id"), "_first_id", "text_digest")
+        first = lines.groupBy("digest").agg(F.min(holder).alias("first")).select("digest", "first.text_digest")
+        kept = lines.join(first, ["text_digest", "digest"]).groupBy("text_digest").agg(F.collect_set("pos").alias("_kept"))
+        return texts.select("text_digest", "_first_id", F.col("lines.pos").alias("_gone")).join(kept, "text_digest", "left")
+
 
 @F.pandas_udf(StringType())
 def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
@@ -267,6 +289,11 @@ def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
     return pd.Series([kept(t, g) for t, g in zip(texts, gone)], dtype=object)
 
 
-def drop_shared_lines(spark: SparkSession, docs: DataFrame, min_docs: int = 10) -> DataFrame:
-    """Index all ``docs`` and drop every line that stands in at least ``min_docs`` of them."""
-    return LineIndex.empty(spark, min_docs).add(docs).clean(docs)
+def drop_shared_lines(
+    spark: SparkSession, docs: DataFrame, min_docs: int = 10, keep_first: bool = False
+) -> DataFrame:
+    """Index all ``docs`` and drop every line that stands in at least ``min_docs`` of them.
+
+    With ``keep_first`` one document, that with the least ``doc_id``, keeps the line.
+    """
+    return LineIndex.empty(spark, min_docs).add(docs).clean(docs, keep_first)

@@ -86,6 +86,17 @@ def test_line_dedup_odd_rows(spark, odd, none):
     assert line_dedup.drop_shared_lines(spark, none).collect() == []
 
 
+def test_one_copy_of_a_common_text_stays_whole(spark):
+    import corpus_pipeline
+
+    common = f"{prose(1)}\nrefrain\n{prose(2)}\nrefrain"
+    rows = [(i, common) for i in range(5, 30)] + [(i, f"{prose(i)}\nfooter") for i in range(30, 45)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
+        {"lang": F.lit("en"), "source": F.lit("web"), "n_chars": F.length("text").cast("long")})
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
+    assert kept == {5: common, 30: f"{prose(30)}\nfooter"} | {i: prose(i) for i in range(31, 45)}
+
+
 def test_similar_groups_match_brute_force(spark, odd, none):
     draw, rows = random.Random(5), []
     for group in range(12):
