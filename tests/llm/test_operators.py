@@ -208,6 +208,21 @@ def test_nearest_vectors_match_brute_force(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).collect() == []
 
 
+@pytest.mark.parametrize("count, longer", [(500, 1), (2000, 3), (2000, 10)])
+def test_nearest_vectors_in_small_tables_and_beside_a_long_one(spark, count, longer):
+    draw = np.random.default_rng(4)
+    vectors = draw.standard_normal((count, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= longer
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 20 == 0, k=20).toPandas()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(count // 20), np.arange(0, count, 20)] = -np.inf
+    truth = {(20 * q, i) for q, row in enumerate(np.argsort(-scores)[:, :20]) for i in row}
+    assert len(found) == len(truth)
+    assert len(truth & set(zip(found["query_id"], found["vec_id"]))) >= 0.9 * len(truth)
+
+
 def test_pipeline_stages(spark, tmp_path):
     import corpus_pipeline
 
