@@ -6,7 +6,7 @@ most ``RADIUS`` bits. The index cuts fingerprints into ``BLOCKS`` blocks
 and stores each under every value within ``FLIPS`` changed bits of each
 block, so by the pigeonhole principle no fingerprint within the radius is
 missed. Candidates are verified by the weighted Jaccard similarity of their
-word shingles, where a shingle counts less the more items share it.
+word shingles, where a shingle counts less the more distinct items share it.
 
 Windows that share no shingle with any item cannot pass that check and get
 no fingerprint.
@@ -14,7 +14,7 @@ no fingerprint.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from lipidgrid.llm.shared import bound_batches, slices
+from lipidgrid.llm.shared import bound_batches, letters_hash, slices
 from lipidgrid.llm.shingles import shingle_hashes, word_hashes
 
 BLOCKS, FLIPS = 5, 2
@@ -52,10 +52,38 @@ def _keys(prints: np.ndarray, block: int) -> np.ndarray:
     return (shifted & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
 
 
+def _item_shingles(n: int):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in slices(frames):
+            texts = np.array([" ".join(t.split()) for t in part["text"]], object)
+            shingles, sizes = shingle_hashes(*word_hashes(texts), n)
+            yield pd.DataFrame({
+                "item": np.repeat(letters_hash(texts), sizes).view(np.int64), "shingle": shingles.view(np.int64),
+            })
+
+    return run
+
+
+def _shared_shingles(items: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several items hold, in order, and how many do; items of equal words count once."""
+    held = items.select("text").mapInPandas(_item_shingles(n), "item long, shingle long").distinct()
+    found = held.groupBy("shingle").count().where("count > 1").toPandas()
+    shingles = found["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found["count"].to_numpy(np.int64)[order]
+
+
 class BenchmarkIndex:
-    """Shingles and fingerprints of benchmark items."""
+    """Shingles and fingerprints of benchmark items.
+
+    ``shared`` has the shingles that several items of the whole benchmark
+    hold, in order, and the number of these items.
+    """
 
-    def __init__(self, item_ids: list[int], texts: list[str], shingle_words: int, threshold: float):
+    def __init__(
+        self, item_ids: list[int], texts: list[str], shingle_words: int, threshold: float,
+        shared: tuple[np.ndarray, np.ndarray],
+    ):
         self.n, self.threshold, self.item_ids = shingle_words, threshold, item_ids
         words, counts = word_hashes(texts)
         self.lengths = counts
@@ -64,7 +92,7 @@ class BenchmarkIndex:
         self.shingles = [np.unique(s) for s in np.split(shingles, np.cumsum(sizes)[:-1])]
         order = np.argsort(shingles, kind="stable")
         self.sorted, self.owners = shingles[order], self.owners[order]
-        self.known, self.shared_by = np.unique(np.concatenate(self.shingles), return_counts=True)
+        self.known, (self.shared, self.shared_by) = np.unique(shingles), shared
         self.prints = np.array([_simhashes(w, len(w))[0] for w in np.split(words, np.cumsum(counts)[:-1])], np.uint64)
         changes = [0] + [sum(1 << b for b in c) for f in range(1, FLIPS + 1) for c in combinations(range(BLOCK_BITS), f)]
         self.tables = []
@@ -74,8 +102,10 @@ class BenchmarkIndex:
             self.tables.append((keys[order], order // len(changes)))
 
     def _weight(self, shingles: np.ndarray) -> float:
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return float(np.where(self.known[at] == shingles, 1 / self.shared_by[at], 1.0).sum())
+        if not len(self.shared):
+            return float(len(shingles))
+        at = np.minimum(np.searchsorted(self.shared, shingles), len(self.shared) - 1)
+        return float(np.where(self.shared[at] == shingles, 1 / self.shared_by[at], 1.0).sum())
 
     def _candidates(self, prints: np.ndarray, length: int) -> set[tuple[int, int]]:
         """(window, item) pairs of this length within the radius."""
@@ -146,11 +176,12 @@ def with_leaks(
     """
     items = benchmark.where(F.col("text").rlike(r"(?U)\S")).select(F.col("item_id").cast("long"), "text")
     passes = -(-items.count() // ITEMS_PER_PASS)
+    shared = _shared_shingles(items, shingle_words)
     found = F.array().cast(LEAKS)
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
         if rows:
-            index = BenchmarkIndex([r[0] for r in rows], [r[1] for r in rows], shingle_words, threshold)
+            index = BenchmarkIndex([r[0] for r in rows], [r[1] for r in rows], shingle_words, threshold, shared)
             found = F.concat(found, _finder(spark, index)("text"))
     return docs.withColumn("leaks", found)
 

@@ -156,6 +156,18 @@ def test_benchmark_passages_are_found(spark, odd, none):
     assert decontaminate.with_leaks(spark, odd, benchmark.limit(0)).where(F.size("leaks") > 0).collect() == []
 
 
+@pytest.mark.parametrize("per_pass", [4000, 2])
+def test_repeated_items_are_found_in_near_copies(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", per_pass)
+    item = prose(300, 17)
+    rows = [(1, item), (2, item), (3, item.replace(" ", "  ")), (4, prose(301, 20)), (5, prose(302, 20))]
+    text = f"{prose(1)} {item.rsplit(' ', 1)[0]} changed {prose(2)}"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+    found = decontaminate.with_leaks(spark, docs, benchmark).select(F.inline("leaks")).collect()
+    assert {r["item_id"]: r["similarity"] for r in found} == pytest.approx({k: 12 / 14 for k in (1, 2, 3)})
+
+
 def test_quality_separates_held_out_texts(spark, odd, none):
     rows = [(i, prose(i), 1) if i % 2 else (i, "BUY!! NOW!! " * (3 + i % 9) + prose(i, 6).upper(), 0) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
