@@ -1,7 +1,7 @@
 """Passages of benchmark items inside documents.
 
-Each item is compared with windows of its own number of words. A window and
-an item are candidates if their 64-bit SimHash fingerprints differ in at
+Each item is compared with windows of its own number of words, or with the
+whole text if that is shorter. A window and an item are candidates if their 64-bit SimHash fingerprints differ in at
 most ``RADIUS`` bits. The index cuts fingerprints into ``BLOCKS`` blocks
 and stores each under every value within ``FLIPS`` changed bits of each
 block, so by the pigeonhole principle no fingerprint within the radius is
@@ -107,8 +107,8 @@ class BenchmarkIndex:
         at = np.minimum(np.searchsorted(self.shared, shingles), len(self.shared) - 1)
         return float(np.where(self.shared[at] == shingles, 1 / self.shared_by[at], 1.0).sum())
 
-    def _candidates(self, prints: np.ndarray, length: int) -> set[tuple[int, int]]:
-        """(window, item) pairs of this length within the radius."""
+    def _candidates(self, prints: np.ndarray, fits: np.ndarray) -> set[tuple[int, int]]:
+        """(window, item) pairs within the radius, for the items where ``fits`` holds."""
         found: set[tuple[int, int]] = set()
         for block, (keys, items) in enumerate(self.tables):
             wanted = _keys(prints, block)
@@ -117,7 +117,7 @@ class BenchmarkIndex:
             window = np.repeat(np.arange(len(prints)), size)
             item = items[np.arange(size.sum()) + np.repeat(last - np.cumsum(size), size)]
             apart = np.bitwise_count(prints[window] ^ self.prints[item])
-            near = (apart <= RADIUS) & (self.lengths[item] == length)
+            near = (apart <= RADIUS) & fits[item]
             found.update(zip(window[near].tolist(), item[near].tolist()))
         return found
 
@@ -142,6 +142,17 @@ class BenchmarkIndex:
         item = self.owners[np.arange(size.sum()) + np.repeat(last - np.cumsum(size), size)]
         lengths, places = self.lengths[item], np.repeat(places, size)
         best: dict[int, tuple] = {}
+
+        def compare(first: int, last: int, length: int, fits: np.ndarray) -> None:
+            """Keep the best of the windows that start from ``first`` to ``last``."""
+            for window, i in self._candidates(_simhashes(words[first:last + length], length), fits):
+                start = first + window
+                own = np.unique(shingle_hashes(words[start:start + length], np.array([length]), self.n)[0])
+                both = self._weight(np.intersect1d(own, self.shingles[i], assume_unique=True))
+                alike = both / (self._weight(own) + self._weight(self.shingles[i]) - both)
+                if alike >= self.threshold and (-alike, start) < best.get(i, (0, 0))[:2]:
+                    best[i] = (-alike, start, length)
+
         for length in np.unique(lengths[lengths <= len(words)]):
             length = int(length)
             near = np.zeros(len(words) + 1, np.int64)
@@ -150,16 +161,10 @@ class BenchmarkIndex:
             np.add.at(near, here + 1, -1)
             starts = np.flatnonzero(near.cumsum()[: len(words) - length + 1] > 0)
             for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
-                if not len(run):
-                    continue
-                prints = _simhashes(words[run[0]:run[-1] + length], length)
-                for window, i in self._candidates(prints, length):
-                    start = int(run[0]) + window
-                    own = np.unique(shingle_hashes(words[start:start + length], np.array([length]), self.n)[0])
-                    both = self._weight(np.intersect1d(own, self.shingles[i], assume_unique=True))
-                    alike = both / (self._weight(own) + self._weight(self.shingles[i]) - both)
-                    if alike >= self.threshold and (-alike, start) < best.get(i, (0, 0))[:2]:
-                        best[i] = (-alike, start, length)
+                if len(run):
+                    compare(int(run[0]), int(run[-1]), length, self.lengths == length)
+        if (lengths > len(words)).any():
+            compare(0, 0, len(words), self.lengths > len(words))
         return [(self.item_ids[i], -b[0], b[1], b[2]) for i, b in sorted(best.items())]
 
 

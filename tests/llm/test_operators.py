@@ -168,6 +168,14 @@ def test_repeated_items_are_found_in_near_copies(spark, monkeypatch, per_pass):
     assert {r["item_id"]: r["similarity"] for r in found} == pytest.approx({k: 12 / 14 for k in (1, 2, 3)})
 
 
+def test_text_shorter_than_the_item_is_found(spark):
+    item = prose(310, 38)
+    docs = spark.createDataFrame([(1, item.rsplit(" ", 1)[0]), (2, prose(311, 30))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontaminate.with_leaks(spark, docs, benchmark).select("doc_id", F.inline("leaks")).collect()
+    assert [tuple(r) for r in found] == [(1, 7, pytest.approx(33 / 34), 0, 37)]
+
+
 def test_quality_separates_held_out_texts(spark, odd, none):
     rows = [(i, prose(i), 1) if i % 2 else (i, "BUY!! NOW!! " * (3 + i % 9) + prose(i, 6).upper(), 0) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
