@@ -2,7 +2,7 @@
 
 Each item is compared with windows of its own number of words, or with the
 whole text if that is shorter. A window and an item are candidates if their 64-bit SimHash fingerprints differ in at
-most ``RADIUS`` bits. The index cuts fingerprints into ``BLOCKS`` blocks
+most ``RADIUS`` bits. The index cuts fingerprints into ``BLOCKS``
 and stores each under every value within ``FLIPS`` changed bits of each
 block, so by the pigeonhole principle no fingerprint within the radius is
 missed. Candidates are verified by the weighted Jaccard similarity of their
@@ -26,9 +26,9 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from lipidgrid.llm.shared import bound_batches, letters_hash, slices
 from lipidgrid.llm.shingles import shingle_hashes, word_hashes
 
-BLOCKS, FLIPS = 5, 2
-RADIUS = BLOCKS * (FLIPS + 1) - 1
-BLOCK_BITS = 13
+#: Bits of each block; together they cover a fingerprint once.
+BLOCKS, FLIPS = (13, 13, 13, 13, 12), 2
+RADIUS = len(BLOCKS) * (FLIPS + 1) - 1
 #: Benchmark items that one index sent to the executors may hold (about 6 KB each).
 #: More items are searched in several passes.
 ITEMS_PER_PASS = 4_000
@@ -47,9 +47,8 @@ def _simhashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def _keys(prints: np.ndarray, block: int) -> np.ndarray:
-    """The bits of one block; the last blocks share a few bits with the first."""
-    shifted = (prints >> np.uint64(block * BLOCK_BITS)) | (prints << np.uint64(64 - block * BLOCK_BITS) if block else np.uint64(0))
-    return (shifted & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
+    """The bits of one block."""
+    return ((prints >> np.uint64(sum(BLOCKS[:block]))) & np.uint64((1 << BLOCKS[block]) - 1)).astype(np.int64)
 
 
 def _item_shingles(n: int):
@@ -94,9 +93,9 @@ class BenchmarkIndex:
         self.sorted, self.owners = shingles[order], self.owners[order]
         self.known, (self.shared, self.shared_by) = np.unique(shingles), shared
         self.prints = np.array([_simhashes(w, len(w))[0] for w in np.split(words, np.cumsum(counts)[:-1])], np.uint64)
-        changes = [0] + [sum(1 << b for b in c) for f in range(1, FLIPS + 1) for c in combinations(range(BLOCK_BITS), f)]
         self.tables = []
-        for block in range(BLOCKS):
+        for block, bits in enumerate(BLOCKS):
+            changes = [sum(1 << b for b in c) for f in range(FLIPS + 1) for c in combinations(range(bits), f)]
             keys = (_keys(self.prints, block)[:, None] ^ np.array(changes)).ravel()
             order = np.argsort(keys, kind="stable")
             self.tables.append((keys[order], order // len(changes)))

@@ -176,6 +176,15 @@ def test_text_shorter_than_the_item_is_found(spark):
     assert [tuple(r) for r in found] == [(1, 7, pytest.approx(33 / 34), 0, 37)]
 
 
+def test_no_fingerprint_within_the_radius_is_missed():
+    none_shared = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    index = decontaminate.BenchmarkIndex([1], [prose(320, 20)], 5, 0.8, none_shared)
+    draw = random.Random(6)
+    apart = [[0, 1, 2, 13, 14, 15, 26, 27, 28, 39, 40, 41, 52, 53]] + [draw.sample(range(64), 14) for _ in range(2000)]
+    prints = index.prints[0] ^ np.array([sum(1 << b for b in bits) for bits in apart], np.uint64)
+    assert index._candidates(prints, np.array([True])) == {(k, 0) for k in range(len(apart))}
+
+
 def test_quality_separates_held_out_texts(spark, odd, none):
     rows = [(i, prose(i), 1) if i % 2 else (i, "BUY!! NOW!! " * (3 + i % 9) + prose(i, 6).upper(), 0) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
