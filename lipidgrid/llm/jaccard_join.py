@@ -1,10 +1,10 @@
 """Join of documents whose word shingles overlap, and the groups they form.
 
-Candidates come from a MinHash LSH forest: each tree keeps the documents in
-order of their signatures, and two documents meet where they share a prefix
-in at least one tree. Prefixes start long and are shortened one hash at a
-time until a pair at the similarity threshold meets with the wanted
-probability. Every candidate pair is then verified on all its shingles.
+Candidates come from MinHash banding: each tree joins a fixed number of
+minima into one hash, and two documents meet where this hash is equal in at
+least one tree. The number is the largest with which a pair at the similarity
+threshold meets with the wanted probability. Every candidate pair is then
+verified on all its shingles.
 
 Equal texts are one node of the join. Verification runs in blocks of
 bounded size, each pair of blocks once, and returns counts and spanning
