@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from lipidgrid.llm.shared import bound_batches, labelled_sample, numbered, slices
+from lipidgrid.llm.shared import bound_batches, drawn_rows, numbered, slices
 
 WORD = re.compile(r"[^\W\d_]+")
 RUNS = (5, 4, 3, 2, 1)
@@ -27,6 +27,11 @@ SAMPLE_PER_LANGUAGE, SAMPLE_BYTES = 1_500, 16_384
 UNKNOWN = "und"
 
 
+def words_of(text: str) -> list[str]:
+    """Words in lower case that hold a letter; signs such as ½ alone are none."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def letter_runs(word: str, n: int) -> list[str]:
     """Runs of ``n`` letters of a word, its ends marked."""
     marked = f"<{word}>" if n > 1 else word
@@ -60,7 +65,7 @@ class LanguageModel:
         """Learn from labelled texts; entries seen fewer than ``least`` times count as unseen."""
         words: dict[str, Counter] = defaultdict(Counter)
         for text, language in zip(texts, languages):
-            words[language].update(WORD.findall(text.lower()))
+            words[language].update(words_of(text))
         words = dict(sorted(words.items()))
         runs = {}
         for n in RUNS:
@@ -93,7 +98,7 @@ class LanguageModel:
 
     def predict(self, texts: Iterable[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text."""
-        found = [WORD.findall(t.lower()) if isinstance(t, str) else [] for t in texts]
+        found = [words_of(t) if isinstance(t, str) else [] for t in texts]
         codes, words = numbered([w for f in found for w in f])
         counts = np.array([len(f) for f in found], np.int64)
         if not self.languages or not len(codes):
@@ -110,7 +115,8 @@ class LanguageModel:
 
 def fit(labelled: DataFrame) -> LanguageModel:
     """Learn from a bounded sample of documents with ``doc_id``, ``text`` and ``lang``."""
-    sample = labelled_sample(labelled, "lang", SAMPLE_PER_LANGUAGE, SAMPLE_BYTES)
+    known = labelled.select("doc_id", "text", "lang").where(F.octet_length("text") <= SAMPLE_BYTES)
+    sample = drawn_rows(known, "lang", SAMPLE_PER_LANGUAGE)[0].toPandas().sort_values("doc_id", ignore_index=True)
     return LanguageModel.fit(sample["text"], sample["lang"])
 
 

@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, StringType
 
 from lipidgrid.llm.shared import bound_batches, mixed, staged
 
@@ -214,17 +214,16 @@ class LineIndex:
             tables.setdefault(row[0], []).append(np.frombuffer(row[1], np.uint16).reshape(-1, SLOTS))
         sent, shards = self.spark.sparkContext.broadcast(tables), self.shards
 
-        def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            filters = {shard: CuckooFilter(own) for shard, own in sent.value.items()}
-            for frame in frames:
-                at = np.array([int(d[16:24], 16) % shards for d in frame["digest"]], int)
-                hashes, keep = _hashes(frame["digest"]), np.zeros(len(frame), bool)
-                for shard in np.unique(at):
-                    if shard in filters:
-                        keep[at == shard] = filters[shard].contains(hashes[at == shard])
-                yield frame[keep]
+        @F.pandas_udf(BooleanType())
+        def held(digests: pd.Series) -> pd.Series:
+            at = np.array([int(d[16:24], 16) % shards for d in digests], int)
+            hashes, keep = _hashes(digests), np.zeros(len(digests), bool)
+            for shard in np.unique(at):
+                if shard in sent.value:
+                    keep[at == shard] = CuckooFilter(sent.value[shard]).contains(hashes[at == shard])
+            return pd.Series(keep)
 
-        return lines.mapInPandas(probe, lines.schema)
+        return lines.where(held("digest"))
 
     def clean(self, docs: DataFrame, keep_first: bool = False) -> DataFrame:
         """``docs`` without the lines that stand in at least ``min_docs`` documents.
@@ -246,19 +245,22 @@ class LineIndex:
         found = self._suspects(lines).join(shared, "digest")
         # Equal texts lose equal lines, so the text itself is the key and ids may repeat or be null.
         if keep_first:
-            gone = self._all_but_first(found)
+            lost = self._all_but_first(found)
         else:
-            gone = found.groupBy("text_digest").agg(F.collect_set("pos").alias("_gone"))
-        marked = docs.withColumn("text_digest", digest_of_text).join(gone, "text_digest", "left")
+            lost = found.groupBy("text_digest").agg(F.collect_set("pos").alias("gone"))
+        # A document travels as one struct, so its columns may have any names.
+        marked = docs.select(digest_of_text.alias("text_digest"), F.struct(*docs.columns).alias("doc")).join(
+            lost, "text_digest", "left")
+        gone = F.col("gone")
         if keep_first:
-            is_first = F.col("_kept").isNotNull() & marked["doc_id"].eqNullSafe(F.col("_first_id"))
-            marked = marked.withColumn(
-                "_gone", F.when(is_first, F.array_except("_gone", "_kept")).otherwise(F.col("_gone")))
-        text, dropped = F.coalesce(F.col("text"), F.lit("")), F.coalesce(F.size("_gone"), F.lit(0))
+            is_first = F.col("kept").isNotNull() & F.col("doc.doc_id").eqNullSafe(F.col("first_id"))
+            gone = F.when(is_first, F.array_except("gone", "kept")).otherwise(gone)
+        marked = marked.select("doc", gone.alias("gone"))
+        text = F.coalesce(F.col("doc.text"), F.lit(""))
         return marked.select(
-            *[_without(text, F.col("_gone")).alias("text") if c == "text" else marked[f"`{c}`"] for c in docs.columns],
+            *[_without(text, F.col("gone")).alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns],
             F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
-            F.when(F.col("_gone").isNull(), 0).otherwise(dropped).cast("long").alias("n_dropped"),
+            F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_dropped"),
         )
 
     def _all_but_first(self, found: DataFrame) -> DataFrame:
@@ -267,13 +269,13 @@ class LineIndex:
         ``found`` has a row (text_digest, doc_id, pos, digest) per shared line.
         """
         texts = staged(self.spark, found.groupBy("text_digest").agg(
-            F.min("doc_id").alias("_first_id"), F.collect_set(F.struct("pos", "digest")).alias("lines")
+            F.min("doc_id").alias("first_id"), F.collect_set(F.struct("pos", "digest")).alias("lines")
         ), "shared_lines")
-        lines = texts.select("text_digest", "_first_id", F.inline("lines"))
-        holder = F.struct(F.col("_first_id").isNull().alias("no_id"), "_first_id", "text_digest")
+        lines = texts.select("text_digest", "first_id", F.inline("lines"))
+        holder = F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "text_digest")
         first = lines.groupBy("digest").agg(F.min(holder).alias("first")).select("digest", "first.text_digest")
-        kept = lines.join(first, ["text_digest", "digest"]).groupBy("text_digest").agg(F.collect_set("pos").alias("_kept"))
-        return texts.select("text_digest", "_first_id", F.col("lines.pos").alias("_gone")).join(kept, "text_digest", "left")
+        kept = lines.join(first, ["text_digest", "digest"]).groupBy("text_digest").agg(F.collect_set("pos").alias("kept"))
+        return texts.select("text_digest", "first_id", F.col("lines.pos").alias("gone")).join(kept, "text_digest", "left")
 
 
 @F.pandas_udf(StringType())

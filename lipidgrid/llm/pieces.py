@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from lipidgrid.llm.shared import bound_batches, numbered, slices
 
@@ -189,9 +189,9 @@ def _distinct(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, words, np.array([len(f) for f in found], np.int64)
 
 
-def _encoded(vocabulary, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    lattice = Lattice(vocabulary.value)
-    for part in slices(frames):
+def _encoded(lattice: Lattice, texts: pd.Series) -> Iterator[np.ndarray]:
+    """The ids of each text."""
+    for part in slices([texts.to_frame("text")]):
         codes, words, counts = _distinct(part["text"])
         ids = lattice.values(words, "encode")
         sizes = np.array([len(i) for i in ids], np.int64)
@@ -200,7 +200,7 @@ def _encoded(vocabulary, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         ends = np.cumsum(lengths)
         flat = flat[np.arange(lengths.sum()) + np.repeat(first - ends + lengths, lengths)]
         per_text = np.concatenate([[0], ends])[np.cumsum(counts)]
-        yield part.assign(ids=np.split(flat, per_text[:-1]) if len(part) > 1 else [flat])
+        yield from np.split(flat, per_text[:-1]) if len(part) > 1 else [flat]
 
 
 def _counted(vocabulary, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -219,9 +219,15 @@ def encode(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
     column named ``ids`` is replaced.
     """
     bound_batches(spark)
-    docs = docs.drop("ids")
-    schema = StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType()))])
-    return docs.mapInPandas(partial(_encoded, spark.sparkContext.broadcast(Vocabulary(model_file))), schema)
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(model_file))
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def ids(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        lattice = Lattice(vocabulary.value)
+        for texts in parts:
+            yield pd.Series(list(_encoded(lattice, texts)), dtype=object)
+
+    return docs.drop("ids").withColumn("ids", ids("text"))
 
 
 def token_counts(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:

@@ -23,18 +23,19 @@ from lipidgrid.llm.linear import LogisticModel
 from lipidgrid.llm.shared import bound_batches, labelled_sample
 
 #: Bytes of text in a dictionary; texts are compressed in pieces so that it serves all of them.
-DICTIONARY_BYTES, PIECE_BYTES = 110_000, 2_048
+DICTIONARY_BYTES, DICTIONARY_PIECE, PIECE_BYTES = 110_000, 256, 2_048
 #: Bound of the labelled texts that are gathered to fit the model.
 SAMPLE_PER_LABEL, SAMPLE_BYTES = 2_500, 16_384
 
 
 @dataclass
 class CompressionModel:
-    """Both dictionaries and the curve that turns sizes into a score."""
+    """Both dictionaries and the curve that turns sizes into a score; ``share`` is the score without a curve."""
 
     good: bytes
     bad: bytes
     curve: LogisticModel | None = None
+    share: float = 0.5
 
     def measures(self, texts: Iterable[str | None]) -> np.ndarray:
         """Size difference and compressed share of each text."""
@@ -51,6 +52,8 @@ class CompressionModel:
         return np.array(out).reshape(-1, 2)
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
+        if self.curve is None:
+            return np.full(len(list(texts)), self.share)
         return self.curve.probabilities(_curve_input(self.measures(texts)))
 
 
@@ -60,27 +63,29 @@ def _curve_input(measures: np.ndarray) -> np.ndarray:
 
 
 def _dictionary(texts: Iterable[str]) -> bytes:
-    """Equal parts of many texts; a dictionary's end is the cheapest to refer to."""
-    texts = list(texts)
-    part = max(256, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"\n".join(t.encode("utf-8", "replace")[:part] for t in texts)[:DICTIONARY_BYTES] or b"\n" * 8
+    """Pieces of ``DICTIONARY_PIECE`` bytes from anywhere in the texts, evenly spaced over all of them."""
+    joined = b"\n".join(t.encode("utf-8", "replace") for t in texts)
+    n = DICTIONARY_BYTES // DICTIONARY_PIECE
+    if len(joined) <= DICTIONARY_BYTES:
+        return joined or b"\n" * 8
+    return b"\n".join(joined[i * len(joined) // n:][:DICTIONARY_PIECE] for i in range(n))
 
 
-def fit(labelled: DataFrame) -> CompressionModel:
-    """Fit on documents with ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad).
+def fit(docs: DataFrame, labels: DataFrame) -> CompressionModel:
+    """Fit on documents (doc_id, text) and their labels (doc_id, quality: 1 good, 0 bad).
 
     Uses a bounded sample (see ``labelled_sample``). Half of it fills the
-    dictionaries and half fits the curve. Both labels must occur.
+    dictionaries and half fits the curve. Without documents of both labels
+    every text scores the share of good ones, or a half if there are none.
     """
-    sample = labelled_sample(labelled, "quality", SAMPLE_PER_LABEL, SAMPLE_BYTES)
+    sample, real = labelled_sample(docs, labels, "quality", SAMPLE_PER_LABEL, SAMPLE_BYTES)
     if set(sample["quality"]) != {0, 1}:
-        raise ValueError("documents of both qualities are needed")
+        return CompressionModel(b"", b"", share=float(sample["quality"].mean()) if len(sample) else 0.5)
     rank = sample.groupby("quality").cumcount()
     seen, fresh = sample[rank % 2 == 0], sample[rank % 2 == 1]
     model = CompressionModel(*(_dictionary(seen["text"][seen["quality"] == q]) for q in (1, 0)))
     fresh = fresh if set(fresh["quality"]) == {0, 1} else seen
     # The sample takes as many of each label as it can; weights give back their real shares.
-    real = {r[0]: r[1] for r in labelled.groupBy("quality").count().collect()}
     weights = fresh["quality"].map(real) / fresh["quality"].map(fresh["quality"].value_counts())
     model.curve = LogisticModel.fit(_curve_input(model.measures(fresh["text"])), fresh["quality"], weights)
     return model

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lipidgrid.plans.storage import new_run_dir
@@ -40,6 +40,30 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_running_total(
+    spark: SparkSession, df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, name: str
+) -> DataFrame:
+    """``df`` with ``name``: the sum of ``value`` over the earlier rows of the same ``keys``.
+
+    Rows are dealt to tasks by ranges of (keys, order). Each range adds up its
+    own rows and gets the total of the ranges before it, so a key of any size
+    spreads over many tasks. Null keys form a group. Rows that are equal in
+    ``order`` follow each other in any order.
+    """
+    by = [F.col(k) for k in keys]
+    ranges = staged(
+        spark, df.withColumn("_value", value).repartitionByRange(*by, *order)
+        .withColumn("_range", F.spark_partition_id()), "ranges")
+    sums = ranges.groupBy(*keys, "_range").agg(F.sum("_value").alias("_sum"))
+    before = Window.partitionBy(*keys, F.lit(0)).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(
+        F.struct(*keys, "_range").alias("_at"), F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    own = F.coalesce(F.sum("_value").over(within), F.lit(0))
+    return ranges.withColumn("_own", own).join(starts, F.struct(*keys, "_range").eqNullSafe(F.col("_at"))).select(
+        *df.columns, (F.col("_start") + F.col("_own")).alias(name))
+
+
 def slices(frames: Iterator[pd.DataFrame], column: str = "text") -> Iterator[pd.DataFrame]:
     """Cut Arrow batches so that each piece holds a bounded amount of text."""
     for frame in frames:
@@ -74,23 +98,33 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def labelled_sample(
-    docs: DataFrame, label: str, per_value: int, max_bytes: int, also: Sequence[str] = ()
-) -> pd.DataFrame:
-    """Up to about ``per_value`` documents of each label, for fitting a model on the driver.
+def drawn_rows(labels: DataFrame, label: str, per_value: int) -> tuple[DataFrame, dict]:
+    """About ``per_value`` rows of each label, and how many rows have each.
 
-    Only whole texts of at most ``max_bytes`` bytes are drawn, so the result
-    holds no more than values x per_value x max_bytes. Rows are chosen by a
-    hash of their id, the same in every run. Rows without a label or text
-    are left out. ``also`` names further columns to return.
+    Rows are chosen by a hash of ``doc_id``, the same in every run. Rows
+    without a label are left out.
     """
-    columns = list(dict.fromkeys(["doc_id", "text", label, *also]))
-    fit = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull() & (F.octet_length("text") <= max_bytes))
-    counts = {r[0]: r[1] for r in fit.groupBy(label).count().collect()}
-    if not counts:
-        return fit.select(columns).limit(0).toPandas()
+    known = labels.where(F.col(label).isNotNull())
+    counts = dict(map(tuple, known.groupBy(label).agg(F.count(F.lit(1))).collect()))
     place = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.lit(0.0)
     for value, n in counts.items():
         share = F.when(F.col(label) == F.lit(value), min(1.0, per_value / n)).otherwise(share)
-    return fit.where(place < share).select(columns).toPandas().sort_values("doc_id", ignore_index=True)
+    return known.where(place < share), counts
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, per_value: int, max_bytes: int, also: Sequence[str] = ()
+) -> tuple[pd.DataFrame, dict]:
+    """Up to about ``per_value`` documents of each label, for fitting a model on the driver.
+
+    Returns their texts (of at most ``max_bytes`` bytes each, longer ones are
+    left out) with the columns ``label`` and ``also`` of ``labels``, and how
+    many rows each label has. Labels are drawn first and sent to the
+    documents, so no text is shuffled and the result holds no more than
+    values x per_value x max_bytes.
+    """
+    drawn, counts = drawn_rows(labels.select("doc_id", *dict.fromkeys([label, *also])), label, per_value)
+    short = docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes)
+    sample = short.join(F.broadcast(drawn), "doc_id").toPandas()
+    return sample.sort_values("doc_id", ignore_index=True), counts

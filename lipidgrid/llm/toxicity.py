@@ -29,6 +29,8 @@ SAMPLE_PER_LABEL, SAMPLE_BYTES = 2_500, 16_384
 #: Lengths of the word beginnings, and how many words and beginnings a model weighs.
 STEMS, MAX_FEATURES = (4, 5, 6), 4_000
 FOLDS, STEPS, RATE, PENALTY = 3, 150, 0.5, 1e-5
+#: Offset of a model that gives every text a chance near 0.
+NEVER = -35.0
 
 
 @dataclass
@@ -154,17 +156,18 @@ class ToxicityChain:
         return earlier
 
 
-def fit(labelled: DataFrame, categories: Sequence[str]) -> ToxicityChain:
-    """Fit a chain on documents with ``doc_id``, ``text`` and a 0/1 column per category.
+def fit(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> ToxicityChain:
+    """Fit a chain on documents (doc_id, text) and their labels (doc_id and a 0/1 column per category).
 
     Uses a bounded sample (see ``labelled_sample``), balanced on the last
     category and weighted back to its real share. Missing labels count as 0.
+    Without labelled documents the chain finds nothing toxic.
     """
     last = categories[-1]
-    sample = labelled_sample(labelled, last, SAMPLE_PER_LABEL, SAMPLE_BYTES, categories)
+    sample, real = labelled_sample(docs, labels, last, SAMPLE_PER_LABEL, SAMPLE_BYTES, categories)
     if sample.empty:
-        raise ValueError("no labelled documents to learn from")
-    real = {r[0]: r[1] for r in labelled.groupBy(last).count().collect()}
+        return ToxicityChain(list(categories), {}, [
+            Linear(np.zeros(0), np.zeros(i), NEVER) for i in range(len(categories))])
     weights = (sample[last].map(real) / sample[last].map(sample[last].value_counts())).to_numpy(float)
     return ToxicityChain.fit(sample["text"], sample[list(categories)].fillna(0), weights)
 

@@ -86,6 +86,19 @@ def test_line_dedup_odd_rows(spark, odd, none):
     assert line_dedup.drop_shared_lines(spark, none).collect() == []
 
 
+def test_large_numbers_and_clashing_names_are_kept(spark):
+    big = 2**60 + 1
+    rows = [(big + i, "shared\nown", None if i else big, "kept") for i in range(3)] + [(None, "shared", big, "kept")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_digest long, gone string")
+    for first in (False, True):
+        got = line_dedup.drop_shared_lines(spark, docs, min_docs=4, keep_first=first).collect()
+        assert sorted(map(str, (r[0] for r in got))) == sorted(map(str, (r[0] for r in rows)))
+        assert {r["text_digest"] for r in got} == {big, None} and {r["gone"] for r in got} == {"kept"}
+        assert sorted(r["text"] for r in got) == ["", *["own"] * 2, "shared\nown" if first else "own"]
+    encoded = pieces.encode(spark, docs, MODEL).collect()
+    assert sorted(map(str, (r["text_digest"] for r in encoded))) == sorted([str(big)] * 2 + ["None"] * 2)
+
+
 def test_one_copy_of_a_common_text_stays_whole(spark):
     import corpus_pipeline
 
@@ -188,11 +201,13 @@ def test_no_fingerprint_within_the_radius_is_missed():
 def test_quality_separates_held_out_texts(spark, odd, none):
     rows = [(i, prose(i), 1) if i % 2 else (i, "BUY!! NOW!! " * (3 + i % 9) + prose(i, 6).upper(), 0) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.fit(docs.where("doc_id < 300"))
+    model = quality.fit(docs, docs.where("doc_id < 300"))
     scored = quality.with_quality(spark, docs.where("doc_id >= 300"), model).collect()
     assert np.mean([(r["score"] >= 0.5) == (r["quality"] == 1) for r in scored]) > 0.95
     assert all(0 <= r["score"] <= 1 for r in quality.with_quality(spark, odd, model).collect())
     assert quality.with_quality(spark, none, model).collect() == []
+    untaught = quality.fit(docs, docs.where("quality = 2"))
+    assert {r["score"] for r in quality.with_quality(spark, odd, untaught).collect()} == {0.5}
 
 
 def test_chain_finds_inflected_words(spark, odd, none):
@@ -203,20 +218,22 @@ def test_chain_finds_inflected_words(spark, odd, none):
         word = "" if kind is None else f" {stems[kind]}{i % 7}x"
         rows.append((i, prose(i, 30) + word, int(kind == 0), int(kind is not None)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, grumbling int, rude int")
-    chain = toxicity.fit(docs.where("doc_id < 400"), ["grumbling", "rude"])
+    chain = toxicity.fit(docs, docs.where("doc_id < 400"), ["grumbling", "rude"])
     judged = toxicity.with_toxicity(spark, docs.where("doc_id >= 400").select("doc_id", "text"), chain).collect()
     assert np.mean([(r["rude"] >= 0.5) == (r["doc_id"] % 6 < 2) for r in judged]) > 0.97
     assert toxicity.with_toxicity(spark, odd, chain).count() == 10
     assert toxicity.with_toxicity(spark, none, chain).collect() == []
+    untaught = toxicity.fit(docs, docs.limit(0), ["grumbling", "rude"])
+    assert toxicity.with_toxicity(spark, odd, untaught).where("rude < 0.01").count() == 10
 
 
 def test_language_backs_off_to_letters(spark, odd, none):
     words = {"aa": ["kalo", "kalomi", "rakalo"], "bb": ["zuth", "zuthen", "gezuth"]}
     rows = [(i, " ".join(random.Random(i).choices(words[k], k=9)), k) for i in range(60) for k in words]
     model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    docs = spark.createDataFrame([(1, "kalokalo"), (2, "Zuthzuth!"), (3, "12 34"), (4, None)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "kalokalo"), (2, "Zuthzuth!"), (3, "12 34"), (4, None), (5, "½ ²")], "doc_id long, text string")
     found = {r["doc_id"]: r["lang_pred"] for r in language.with_language(spark, docs, model).collect()}
-    assert found == {1: "aa", 2: "bb", 3: "und", 4: "und"}
+    assert found == {1: "aa", 2: "bb", 3: "und", 4: "und", 5: "und"}
     assert language.with_language(spark, odd, model).count() == 10
     assert language.with_language(spark, none, model).collect() == []
 
