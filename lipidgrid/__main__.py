@@ -10,7 +10,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from lipidgrid.plans.export import export_csv_files
+from lipidgrid.plans.export import export_csv_files, read_quarantine
 
 
 def main(argv=None) -> None:
@@ -28,6 +28,8 @@ def main(argv=None) -> None:
     rows = export_csv_files(spark, args.peaks, args.curves, args.standard_size, args.out, names).collect()
     for r in sorted(rows, key=lambda r: (r["export_id"], r["suffix"])):
         print(f"wrote {r['output_name']}: {r['compounds']} compounds x {r['samples']} samples")
+    for r in read_quarantine(spark, f"{args.out}/quarantine").orderBy("file_path").collect():
+        print(f"rejected {r['file_path']}: {r['reason']}")
 
 
 if __name__ == "__main__":

@@ -22,6 +22,7 @@ from lipidgrid.plans import export as E
 from lipidgrid.plans import storage as S
 from lipidgrid.plans.assay import Assay
 from lipidgrid.plans.delivered import delivered_vs_current as compare_delivered
+from lipidgrid.plans.file_check import check_files
 from lipidgrid.sources import tables as T
 
 
@@ -280,6 +281,13 @@ def full_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return E.export_outputs(spark, Assay.from_dir(spark, data_dir), out_dir)
 
 
+def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all matrix files, read them back and compare every cell with the computed results."""
+    out_dir = out_dir or S.new_run_dir(spark, "csv_roundtrip")
+    written = full_export(spark, data_dir, out_dir)
+    return check_files(spark, f"{out_dir}/files", written, dense_matrix_cells(spark, data_dir))
+
+
 def run_manifest(spark: SparkSession, data_dir: str, manifest_path: str | None = None) -> DataFrame:
     """Write (or replace) one provenance row per accepted export and return
     the manifest rows of those exports."""

@@ -60,7 +60,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def move_replacing(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename ``src`` to ``dst``, atomically replacing an existing ``dst``."""
+    """Rename ``src`` to ``dst``, atomically replacing an existing ``dst``.
+
+    On a local disk the checksum file that came with ``src`` is dropped, so
+    that users may edit the file and Spark still reads it.
+    """
     jvm = _jvm(spark)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     dst_path = _path(spark, dst)
@@ -71,6 +75,9 @@ def move_replacing(spark: SparkSession, src: str, dst: str) -> None:
     opts = spark.sparkContext._gateway.new_array(rename_opt, 1)
     opts[0] = rename_opt.OVERWRITE
     fc.rename(_path(spark, src), dst_path, opts)
+    fs = _fs(spark, dst)
+    if jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem").isInstance(fs):
+        fs.getRawFileSystem().delete(fs.getChecksumFile(dst_path), False)
 
 
 def remove_own(spark: SparkSession, p: str) -> None:

@@ -1,98 +1,53 @@
 """Readers for raw instrument CSV exports and calibration CSV files.
 
 Exports from different instrument methods may order their columns
-differently, so files are not read against one header. Every file is read
-by position into a wide array of fields; the first line of each file is its
-header, and each data line picks ``Compound``, ``Filename``, ``Area`` (and
+differently, so each line picks ``Compound``, ``Filename``, ``Area`` (and
 optional ``RT`` / ``Sample Type``) by name through its own file's header.
 All of it is one distributed scan: no file is opened on the driver.
-
-Line order is kept as ``line_no``: the position of a line in its file,
-computed from the split offset and the order of rows inside a split, then
-ranked per split so no window ever holds more than one split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lipidgrid.functions import expressions as X
+from lipidgrid.sources.csv_records import csv_fields, read_csv_files
 from lipidgrid.sources.tables import LabTables
 
+REQUIRED = ("Compound", "Filename", "Area")
 
-def _wide_schema(n: int) -> str:
-    return ", ".join(f"_c{i} string" for i in range(n))
 
+def _names(header: str) -> Column:
+    """Trimmed header names by position."""
+    return F.transform(csv_fields(F.col(header)), X.strip_ws)
 
-def _field_count(spark: SparkSession, paths) -> int:
-    """Upper bound of the fields of any line: one more than its commas."""
-    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
-    return 1 + (spark.read.text(paths).agg(F.max(commas)).first()[0] or 0)
 
+def _pick(name: str) -> Column:
+    """The field of a record under a header name; NULL if the file or the record lacks it."""
+    return F.get("fields", F.nullif(F.array_position("names", name), F.lit(0)).cast("int") - 1)
 
-def read_csv_lines(spark: SparkSession, paths, multi_line: bool = False) -> DataFrame:
-    """Every line of every file: (file_path, line_no, fields array).
 
-    ``line_no`` counts from 1 for the header line. Doubled quotes inside
-    quoted fields are unescaped; ``multi_line`` allows quoted line breaks
-    (a file is then read by one task). Column names have no line breaks.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    max_fields = _field_count(spark, paths)
-    raw = (
-        spark.read.schema(_wide_schema(max_fields))
-        .option("header", False)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    fields = F.array(*[F.col(f"_c{i}") for i in range(max_fields)])
-    # the scan reports paths URL-encoded; protect literal '+' before decoding
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    rows = raw.select(
-        path.alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("seq"),
-        fields.alias("fields"),
-    )
-    # line number = rows of earlier splits of the file + rank inside the split
-    per_split = rows.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_split.select(
-        "file_path", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
-    )
-    inner = Window.partitionBy("file_path", "block").orderBy("seq")
-    return (
-        rows.join(offsets, ["file_path", "block"])
-        .withColumn("line_no", (F.col("offset") + F.row_number().over(inner)).cast("long"))
-        .select("file_path", "line_no", "fields")
-    )
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumns({"names": _names("header"), "fields": csv_fields(F.col("text"))})
 
 
-def _header_names(fields: F.Column) -> F.Column:
-    """Trimmed header names by position (empty for an empty field); the
-    first loses a byte-order mark."""
-    return F.transform(
-        fields, lambda x: F.coalesce(X.strip_ws(F.regexp_replace(x, "^\\x{FEFF}", "")), F.lit(""))
-    )
+def import_peak_lines(spark: SparkSession, paths, report_path: str | None = None) -> DataFrame:
+    """Instrument CSV files as typed peak lines: file_path, record_no, variable, filename, area_value.
 
-
-def _pick(names: F.Column, fields: F.Column, name: str) -> F.Column:
-    pos = F.array_position(names, name)
-    return F.when(pos > 0, F.element_at(fields, pos.cast("int")))
-
-
-def split_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Header of each file (file_path, header_line, names) and its data lines."""
-    headers = lines.filter(F.col("line_no") == 1).select(
-        "file_path",
-        F.regexp_replace(F.array_join("fields", ",", ""), ",+$", "").alias("header_line"),
-        _header_names(F.col("fields")).alias("names"),
-    )
-    data = lines.filter(F.col("line_no") > 1)
-    return headers, data
+    One row per record of each file whose header has all three columns.
+    Records are numbered from 1, however many text lines they span. The
+    other files, and the columns that each lacks, are written to
+    ``report_path`` if given (file_path, missing).
+    """
+    found = read_csv_files(spark, paths)
+    missing = F.array_except(F.array(*map(F.lit, REQUIRED)), "names")
+    if report_path:
+        lacking = found.files.withColumn("names", _names("header")).select("file_path", missing.alias("missing"))
+        lacking.where(F.size("missing") > 0).write.parquet(report_path)
+    return _with_fields(found.records).where(F.size(missing) == 0).select(
+        "file_path", "record_no", X.label(_pick("Compound")).alias("variable"),
+        X.label(_pick("Filename")).alias("filename"), X.area_value(_pick("Area")).alias("area_value"))
 
 
 def read_exports(
@@ -100,56 +55,49 @@ def read_exports(
     export_paths,
     curve_path: str,
     standard_size: float,
-    multi_line: bool = False,
 ) -> LabTables:
     """Raw CSV exports and one calibration CSV as the lab's three tables.
 
     Each export file becomes one export (id: a hash of its path) that uses
     ``curve_path`` and ``standard_size``. Validation then applies as for
     any export: a file without ``Area`` in its header is rejected.
-    ``multi_line`` allows line breaks inside quoted fields.
     """
-    headers, data = split_header(read_csv_lines(spark, export_paths, multi_line))
+    exports = read_csv_files(spark, export_paths)
     export_id = F.xxhash64("file_path")
     curve_name = curve_path.rstrip("/").split("/")[-1]
-    export_files = headers.select(
+    export_files = exports.files.select(
         export_id.alias("export_id"),
         export_id.alias("batch_id"),
         F.lit(1).alias("export_version"),
         "file_path",
-        "header_line",
+        F.col("header").alias("header_line"),
         F.lit(curve_name).alias("curve_file"),
         F.lit(float(standard_size)).alias("standard_size"),
         F.lit(None).cast("string").alias("instrument"),
         F.current_timestamp().alias("exported_at"),
     )
-    joined = data.join(headers.select("file_path", "names"), "file_path")
-    names, fields = F.col("names"), F.col("fields")
-    peak_exports = joined.select(
+    peak_exports = _with_fields(exports.records).select(
         export_id.alias("export_id"),
-        "line_no",
-        _pick(names, fields, "Compound").alias("compound"),
-        _pick(names, fields, "Filename").alias("filename"),
-        _pick(names, fields, "Area").alias("area"),
-        _pick(names, fields, "RT").try_cast("double").alias("rt"),
-        _pick(names, fields, "Sample Type").alias("sample_type"),
+        (F.col("record_no") + 1).alias("line_no"),
+        _pick("Compound").alias("compound"),
+        _pick("Filename").alias("filename"),
+        _pick("Area").alias("area"),
+        _pick("RT").try_cast("double").alias("rt"),
+        _pick("Sample Type").alias("sample_type"),
         F.current_timestamp().alias("received_at"),
     )
-    return LabTables(peak_exports, export_files, read_curves(spark, curve_path, multi_line))
+    return LabTables(peak_exports, export_files, read_curves(spark, curve_path))
 
 
-def read_curves(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_curves(spark: SparkSession, path: str) -> DataFrame:
     """A calibration CSV (``component``, ``formula``, ``applyto``,
     ``amount``) as ``calibration_curves`` rows. Missing tokens are NULL in
     every column; another non-numeric amount is an error, as the file is
     unusable."""
-    headers, data = split_header(read_csv_lines(spark, path, multi_line))
-    joined = data.join(headers.select("file_path", "names"), "file_path")
-    names, fields = F.col("names"), F.col("fields")
     name = path.rstrip("/").split("/")[-1]
-    return joined.select(
+    return _with_fields(read_csv_files(spark, path).records).select(
         F.lit(name).alias("curve_file"),
-        (F.col("line_no") - 1).cast("int").alias("line_no"),
-        *[X.label(_pick(names, fields, c)).alias(c) for c in ("component", "formula", "applyto")],
-        X.label(_pick(names, fields, "amount")).cast("double").alias("amount"),
+        F.col("record_no").cast("int").alias("line_no"),
+        *[X.label(_pick(c)).alias(c) for c in ("component", "formula", "applyto")],
+        X.label(_pick("amount")).cast("double").alias("amount"),
     )

@@ -1,5 +1,9 @@
 """Reading raw CSV exports: per-file headers, quoting, labels kept as text."""
 
+import csv
+
+import pytest
+
 from lipidgrid.__main__ import main
 from lipidgrid.plans.assay import Assay
 from lipidgrid.sources import csv_exports
@@ -61,7 +65,42 @@ def test_wide_files_quoted_breaks_and_missing_tokens(spark, tmp_path):
     a.write_text(f'Compound,Filename,{fill},Area\n"PC\n1",s1,{"," * 69},100\n')
     c = tmp_path / "curves.csv"
     c.write_text("component,formula,applyto,amount\nPC,lg(area)=1lg(pmol)+2,PC,NA\n")
-    t = csv_exports.read_exports(spark, [str(a)], str(c), 2.0, multi_line=True)
+    t = csv_exports.read_exports(spark, [str(a)], str(c), 2.0)
     assert [(r["compound"], r["area"]) for r in t.peak_exports.collect()] == [("PC\n1", "100")]
     assert [r["amount"] for r in t.calibration_curves.collect()] == [None]
     assert [r["accepted"] for r in Assay(t).validation.collect()] == [True]
+
+
+def _odd_records(n):
+    """Invented records: line breaks, commas, quotes and blank lines inside quoted labels."""
+    labels = ["PC 1", 'PC "a"', "PC\n\n1", "x,\r\ny", '"', "\n", " pad ", "NA", "", "Übung 漢字"]
+    return [(labels[i % 10], f"s{i // 10}", str(i)) for i in range(n)]
+
+
+@pytest.mark.parametrize("max_bytes", [150, 1 << 20])
+def test_one_file_with_quoted_breaks_is_read_by_many_tasks(spark, tmp_path, max_bytes):
+    rows = _odd_records(400)
+    for name, order in (("a b+c.csv", ["Compound", "Filename", "Area"]), ("d.csv", ["Area", "x", " Filename", "Compound "])):
+        with open(tmp_path / name, "w", encoding="utf-8-sig", newline="") as f:
+            out = csv.writer(f)
+            out.writerow(order)
+            for r in rows:
+                own = dict(zip(("Compound", "Filename", "Area"), r))
+                out.writerow([own.get(c.strip(), "y") for c in order])
+            f.write("\r\n")
+    (tmp_path / "no_area.csv").write_text("Compound,Filename,Peak Area\nPC 1,s1,5\n")
+    (tmp_path / "empty.csv").write_text("")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", max_bytes)
+    try:
+        assert max_bytes > 1000 or spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 8
+        lines = csv_exports.import_peak_lines(spark, str(tmp_path / "*.csv"), str(tmp_path / "report"))
+        got = {}
+        for r in lines.collect():
+            got.setdefault(r["file_path"].rsplit("/", 1)[-1], {})[r["record_no"]] = tuple(r)[2:]
+        lacking = [(r[0].rsplit("/", 1)[-1], r[1]) for r in spark.read.parquet(str(tmp_path / "report")).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {i + 1: (None if c in ("", "NA") else c, f, float(a)) for i, (c, f, a) in enumerate(rows)}
+    assert got == {"a b+c.csv": want, "d.csv": want}
+    assert lacking == [("no_area.csv", ["Area"])]
