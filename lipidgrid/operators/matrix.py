@@ -63,12 +63,24 @@ def _suffixes_of_line() -> Column:
     )
 
 
+def long_cells(result_cells: DataFrame) -> DataFrame:
+    """Cells with all measures as one row per result: (export_id, suffix, variable, filename, value)."""
+    measures = dict(zip(SUFFIXES, ("area", "area", "pmol_es", "pmol_es", "pmol_es_is")))
+    results = F.array(*[
+        F.when(cond, F.struct(F.lit(sfx).alias("suffix"), F.col(measures[sfx]).alias("value")))
+        for sfx, cond in _result_flags().items()
+    ])
+    return result_cells.select("export_id", "variable", "filename", F.inline(F.array_compact(results))).select(
+        "export_id", "suffix", "variable", "filename", "value")
+
+
 def compound_axis(flagged_lines: DataFrame) -> DataFrame:
     """Row order of every result of every export.
 
     ``flagged_lines`` are accepted lines with ``matched`` (category has a
     curve) and ``is_standard``; both depend only on the compound, so all
     lines of a compound land in the same results and share a first line.
+    Cells with the number of their first line serve as well.
     """
     first = flagged_lines.groupBy("export_id", "variable", "matched", "is_standard").agg(
         F.min("line_no").alias("first_line")

@@ -18,7 +18,7 @@ has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lipidgrid.functions import expressions as X
@@ -28,16 +28,25 @@ SAMPLE_KEYS = ("export_id", "filename", "component")
 CELL_KEYS = ("export_id", "variable", "filename")
 
 
-def calibrate(lines: DataFrame, lookup: DataFrame, small: bool | None = None) -> DataFrame:
+def calibrate(
+    lines: DataFrame, lookup: DataFrame, small: bool | None = None, keep_unmatched: bool = False
+) -> DataFrame:
     """Pair each accepted line with every matching lookup row.
 
     ``lines`` carry ``curve_file`` and ``standard_size`` (see
     ``accepted_lines``); ``lookup`` is ``curve_lookup``. A line matched
     through two items is two rows. ``small`` says whether the lookup may be
-    broadcast (None: check its size).
+    broadcast (None: check its size). With ``keep_unmatched`` lines without a
+    curve stay; ``matched`` tells them apart, and ``counts_once`` is true for
+    one row of each line.
     """
+    extra = []
+    if keep_unmatched:
+        items = Window.partitionBy("curve_file", "category").orderBy("line_no", "item_no")
+        extra = [(F.row_number().over(items) == 1).alias("counts_once")]
     curves = maybe_broadcast(
         lookup.select(
+            *extra,
             F.col("curve_file").alias("lk_file"),
             F.col("category").alias("lk_category"),
             F.col("line_no").alias("curve_line"),
@@ -51,7 +60,11 @@ def calibrate(lines: DataFrame, lookup: DataFrame, small: bool | None = None) ->
     joined = lines.join(
         curves,
         (F.col("curve_file") == F.col("lk_file")) & (F.col("category") == F.col("lk_category")),
+        "left" if keep_unmatched else "inner",
     )
+    if keep_unmatched:
+        joined = joined.withColumns({
+            "matched": F.col("lk_file").isNotNull(), "counts_once": F.coalesce("counts_once", F.lit(True))})
     return joined.drop("lk_file", "lk_category").withColumns(
         {
             "pmol_es": X.pmol_from_area("area_value", "a", "b"),
@@ -153,8 +166,13 @@ def _pair_sum_and_count(p: Column) -> tuple[Column, Column]:
 
 
 def corrected_terms(calibrated: DataFrame, factors: DataFrame) -> DataFrame:
-    """Each calibrated analyte row with the sum (``pair_sum``) and count
-    (``pair_count``) of its recovery-corrected values.
+    """Each calibrated analyte row with its pair terms (see ``with_pair_terms``)."""
+    return with_pair_terms(calibrated.filter(~F.col("is_standard")), factors)
+
+
+def with_pair_terms(analytes: DataFrame, factors: DataFrame) -> DataFrame:
+    """Each row with the sum (``pair_sum``) and count (``pair_count``) of its
+    recovery-corrected values.
 
     NULL sample and component labels match each other. The summary side is
     an aggregate whose size is only known at run time, so no broadcast is
@@ -162,7 +180,6 @@ def corrected_terms(calibrated: DataFrame, factors: DataFrame) -> DataFrame:
     the session's broadcast threshold and otherwise keeps a shuffle join on
     (export, sample, component), splitting skewed keys.
     """
-    analytes = calibrated.filter(~F.col("is_standard"))
     f = factors.select(
         *[F.col(k).alias(f"f_{k}") for k in SAMPLE_KEYS],
         "n_pos",
@@ -197,6 +214,21 @@ def corrected_cells(terms: DataFrame, keys=CELL_KEYS) -> DataFrame:
     )
 
 
+def result_cells(rows: DataFrame) -> DataFrame:
+    """The cells of all five results in one grouping of the lines.
+
+    ``rows`` are calibrated lines, unmatched ones kept, with their pair terms.
+    Each cell has its first line (``line_no``), the flags that tell in which
+    results it stands, and the mean of each measure.
+    """
+    return rows.groupBy(*CELL_KEYS, "matched", "is_standard").agg(
+        F.min("line_no").alias("line_no"),
+        X.safe_mean(F.when(F.col("counts_once"), F.col("area_value"))).alias("area"),
+        X.safe_mean("pmol_es").alias("pmol_es"),
+        X.nan_to_null(F.sum("pair_sum") / F.nullif(F.sum("pair_count"), F.lit(0))).alias("pmol_es_is"),
+    )
+
+
 def flag_matched(lines: DataFrame, lookup: DataFrame, small: bool | None = None) -> DataFrame:
     """Add ``matched``: whether the line's category names an item of its
     export's curve file. It depends only on the export and the compound."""

@@ -424,9 +424,10 @@ def standard_drift(recs: DataFrame, max_loss: float = 0.2) -> DataFrame:
 def export_summary_by_instrument(
     export_files: DataFrame, validation: DataFrame, peak_exports: DataFrame, recs: DataFrame
 ) -> DataFrame:
-    """Per instrument and month of export: accepted and rejected exports,
+    """Per instrument and month of export (UTC): accepted and rejected exports,
     their lines, and the exact median of their finite recoveries."""
-    group = F.struct("instrument", F.trunc("exported_at", "month").alias("month")).alias("g")
+    in_utc = F.to_utc_timestamp("exported_at", F.current_timezone())
+    group = F.struct("instrument", F.trunc(in_utc, "month").alias("month")).alias("g")
     exports = export_files.select("export_id", group).join(validation.select("export_id", "accepted"), "export_id")
     lines = peak_exports.groupBy("export_id").agg(F.count(F.lit(1)).alias("lines"))
     totals = exports.join(lines, "export_id", "left").groupBy("g").agg(

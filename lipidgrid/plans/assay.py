@@ -31,15 +31,18 @@ class Assay:
     ``lines`` may be given directly (for example the typed table that the
     ingest job wrote); otherwise they are typed from ``peak_exports``.
     ``accepted`` may restrict the run to some accepted exports, and
-    ``lookup`` may be a precomputed curve lookup.
+    ``lookup`` may be a precomputed curve lookup. ``result_cells`` may be
+    the written cells of the same run.
     """
 
     def __init__(self, tables: LabTables, lines: DataFrame | None = None,
-                 accepted: DataFrame | None = None, lookup: DataFrame | None = None):
+                 accepted: DataFrame | None = None, lookup: DataFrame | None = None,
+                 result_cells: DataFrame | None = None):
         self.tables = tables
         self._lines = lines
         self._accepted = accepted
         self._lookup = lookup
+        self._result_cells = result_cells
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Assay":
@@ -141,49 +144,44 @@ class Assay:
     def corrected_cells(self) -> DataFrame:
         return Q.corrected_cells(self.corrected_terms)
 
+    @cached_property
+    def result_cells(self) -> DataFrame:
+        """The cells of all five results, from one grouping of the lines."""
+        if self._result_cells is not None:
+            return self._result_cells
+        rows = Q.calibrate(self.lines, self.lookup, self.lookup_is_small, keep_unmatched=True)
+        return Q.result_cells(Q.with_pair_terms(rows, self.factors))
+
     @cached_property
     def cells_long(self) -> DataFrame:
         """All five results in one long table: (export_id, suffix, variable,
         filename, value)."""
-        raw = self.raw_cells_flagged
-        q = self.quantified_cells_flagged
-        parts = [
-            raw.select(*Q.CELL_KEYS, F.lit(M.RAW_SUFFIX).alias("suffix"), F.col("area").alias("value")),
-            raw.filter(~F.col("matched")).select(
-                *Q.CELL_KEYS, F.lit(M.UNQUANT_SUFFIX).alias("suffix"), F.col("area").alias("value")
-            ),
-            q.select(*Q.CELL_KEYS, F.lit(M.QUANT_SUFFIX).alias("suffix"), F.col("pmol_es").alias("value")),
-            q.filter("is_standard").select(
-                *Q.CELL_KEYS, F.lit(M.STD_SUFFIX).alias("suffix"), F.col("pmol_es").alias("value")
-            ),
-            self.corrected_cells.select(
-                *Q.CELL_KEYS, F.lit(M.FINAL_SUFFIX).alias("suffix"), F.col("pmol_es_is").alias("value")
-            ),
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select("export_id", "suffix", "variable", "filename", "value")
+        return M.long_cells(self.result_cells)
 
     # -- axes --------------------------------------------------------------
+    @property
+    def _axis_source(self) -> DataFrame:
+        """What tells the order of labels: written cells if there are any, else the lines."""
+        return self.flagged if self._result_cells is None else self._result_cells
+
     @cached_property
     def compound_axis(self) -> DataFrame:
         """Row order of every matrix; one row per label and result, cached."""
-        return M.compound_axis(self.flagged).cache()
+        return M.compound_axis(self._axis_source).cache()
 
     @cached_property
     def sample_axis(self) -> DataFrame:
         """Column order of every matrix; one row per label and result, cached."""
-        return M.sample_axis(self.flagged).cache()
+        return M.sample_axis(self._axis_source).cache()
 
     def staged(self, path: str) -> "Assay":
-        """The same run over typed lines first written to ``path``.
+        """The same run over its result cells, first written to ``path``.
 
-        Jobs that need several results (matrices, files) read the written
-        table instead of typing the raw lines once per result; the write
-        also cuts the lineage, so a lost executor recomputes from files.
+        Jobs that need matrices or files read the written cells for values
+        and axes alike, so the lines are grouped once; the write also cuts
+        the lineage, so a lost executor recomputes from files.
         """
-        from lipidgrid.plans.export import write_lines_plain
-
-        return Assay(self.tables, lines=write_lines_plain(self, path), accepted=self.accepted,
-                     lookup=self.lookup)
+        cells = self.result_cells
+        cells.write.parquet(path)
+        written = cells.sparkSession.read.schema(cells.schema).parquet(path)
+        return Assay(self.tables, accepted=self.accepted, lookup=self.lookup, result_cells=written)

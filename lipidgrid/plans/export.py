@@ -5,8 +5,8 @@ A full export runs in stages that each write a table and read it back, so
 a lost executor only recomputes the current stage and later stages start
 from files rather than from a long lineage:
 
-1. typed lines of accepted exports, partitioned by export;
-2. the five results as one long cell table;
+1. typed lines of accepted exports, partitioned by export (the ingest job);
+2. the cells of all five results, from one grouping of the lines;
 3. the text lines of every matrix file, written one file per matrix and
    moved to ``<stem><suffix>.csv``;
 4. a manifest row per export, replacing that export's earlier row.
@@ -67,15 +67,6 @@ def write_lines(assay: Assay, path: str) -> DataFrame:
     return spark.read.schema(LINE_TABLE_SCHEMA).parquet(path).select(*LINE_TABLE_COLUMNS)
 
 
-def write_lines_plain(assay: Assay, path: str) -> DataFrame:
-    """Write the typed lines of accepted exports as they come out of the
-    scan (no shuffle) and return the written table: a cheap way to type
-    the raw lines once for jobs that need several results."""
-    assay.lines.select(*LINE_TABLE_COLUMNS).write.parquet(path)
-    spark = assay.lines.sparkSession
-    return spark.read.schema(LINE_TABLE_SCHEMA).parquet(path).select(*LINE_TABLE_COLUMNS)
-
-
 # -- stage 2 and 3: cells and matrix files ---------------------------------
 def file_stem(file_path: F.Column) -> F.Column:
     """Last element of a path without its final extension."""
@@ -141,7 +132,7 @@ def export_outputs(
 
     ``out_dir`` holds what users read and what later runs replace:
     ``files/``, ``manifest/`` and ``quarantine/``. Intermediate tables
-    (typed lines, long cells) go to a fresh folder per run, which is removed
+    (result cells, file texts) go to a fresh folder per run, which is removed
     once all files are in place.
     ``suffix_names`` renames the file suffixes (for example
     ``{"_matrix": "_final"}``); results keep their standard suffix.
@@ -149,12 +140,7 @@ def export_outputs(
     work_dir = f"{out_dir}/_work/run-{uuid.uuid4().hex[:12]}"
     write_quarantine(V.rejected_exports(assay.validation), f"{out_dir}/quarantine", assay.accepted)
 
-    staged = assay.staged(f"{work_dir}/lines")
-
-    staged.cells_long.write.partitionBy("suffix").parquet(f"{work_dir}/cells")
-    cells = spark.read.schema(
-        "export_id bigint, variable string, filename string, value double, suffix string"
-    ).parquet(f"{work_dir}/cells").select("export_id", "suffix", "variable", "filename", "value")
+    staged = assay.staged(f"{work_dir}/cells")
     rows = staged.compound_axis.select("export_id", "suffix", "variable", "row_rank")
     cols = staged.sample_axis.select("export_id", "suffix", "filename", "col_rank")
 
@@ -164,7 +150,7 @@ def export_outputs(
     frames = matrix_frames(accepted).withColumn(
         "output_name", F.concat(file_stem(F.col("file_path")), file_suffix, F.lit(".csv"))
     )
-    text = M.matrix_lines(cells, rows, cols, frames.select("export_id", "suffix")).join(
+    text = M.matrix_lines(staged.cells_long, rows, cols, frames.select("export_id", "suffix")).join(
         frames.select("export_id", "suffix", "output_name"), ["export_id", "suffix"]
     )
     write_matrix_files(spark, text, f"{out_dir}/files", f"{work_dir}/staging")

@@ -240,13 +240,13 @@ def approx_recovery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- matrices ----------------------------------------------------------------
 def dense_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every result matrix, empty ones included."""
-    a = Assay.from_dir(spark, data_dir).staged(f"{S.new_run_dir(spark, 'dense_matrix_cells')}/lines")
+    a = Assay.from_dir(spark, data_dir).staged(f"{S.new_run_dir(spark, 'dense_matrix_cells')}/cells")
     return M.dense_cells(a.cells_long, a.compound_axis, a.sample_axis)
 
 
 def matrix_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lines of every matrix file, header (with byte-order mark) first."""
-    a = Assay.from_dir(spark, data_dir).staged(f"{S.new_run_dir(spark, 'matrix_csv_text')}/lines")
+    a = Assay.from_dir(spark, data_dir).staged(f"{S.new_run_dir(spark, 'matrix_csv_text')}/cells")
     frames = E.matrix_frames(a.accepted).select("export_id", "suffix")
     return M.matrix_lines(a.cells_long, a.compound_axis, a.sample_axis, frames)
 
