@@ -24,6 +24,7 @@ from lipidgrid.operators import validation as V
 from lipidgrid.operators.joins import broadcast_if_small
 from lipidgrid.plans import storage as S
 from lipidgrid.plans.assay import Assay
+from lipidgrid.plans.log_table import LogTable
 from lipidgrid.sources.tables import LabTables
 
 LINE_COLUMNS = (
@@ -179,10 +180,13 @@ def export_outputs(
     return summary
 
 
+def _quarantine(spark: SparkSession, path: str) -> LogTable:
+    return LogTable(spark, path, "export_id bigint, file_path string, reason string", "export_id")
+
+
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The exports that are rejected at present, with their reason."""
-    held = spark.read.schema("export_id bigint, file_path string, reason string").parquet(path)
-    return held.filter(F.col("reason").isNotNull()).select("export_id", "file_path", "reason")
+    return _quarantine(spark, path).current().filter(F.col("reason").isNotNull())
 
 
 def write_quarantine(rejected: DataFrame, path: str, accepted: DataFrame | None = None) -> None:
@@ -192,18 +196,10 @@ def write_quarantine(rejected: DataFrame, path: str, accepted: DataFrame | None
     spark = rejected.sparkSession
     rows = rejected.select("export_id", "file_path", "reason")
     if accepted is not None and S.exists(spark, path):
-        S.shared_root(spark)
         mended = accepted.select("export_id", "file_path").join(
-            read_quarantine(spark, path).select("export_id"), "export_id", "left_semi"
-        ).checkpoint()
+            read_quarantine(spark, path).select("export_id"), "export_id", "left_semi")
         rows = rows.unionByName(mended.withColumn("reason", F.lit(None).cast("string")))
-    (
-        rows.repartition("export_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_id")
-        .parquet(path)
-    )
+    _quarantine(spark, path).append(rows)
 
 
 def export_csv_files(
@@ -233,27 +229,18 @@ def manifest_rows(accepted: DataFrame, run_at=None) -> DataFrame:
     )
 
 
-def write_manifest(accepted: DataFrame, path: str, run_at=None) -> None:
-    """Write or replace the manifest rows of these exports.
+def _manifest(spark: SparkSession, path: str) -> LogTable:
+    return LogTable(spark, path, MANIFEST_SCHEMA, "export_id")
 
-    The table is partitioned by export and written with dynamic partition
-    overwrite, so a later run replaces exactly the rows of the exports it
-    processed and leaves every other export's row alone.
-    """
-    rows = manifest_rows(accepted, run_at)
-    (
-        rows.repartition("export_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_id")
-        .parquet(path)
-    )
+
+def write_manifest(accepted: DataFrame, path: str, run_at=None) -> None:
+    """Write or replace the manifest rows of these exports; other exports keep theirs."""
+    _manifest(accepted.sparkSession, path).append(manifest_rows(accepted, run_at))
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(path).select(
-        "export_id", "batch_id", "curve_file", "standard_size", "run_at"
-    )
+    """The newest manifest row of each export."""
+    return _manifest(spark, path).current()
 
 
 # -- restarts ---------------------------------------------------------------
@@ -319,6 +306,13 @@ def incremental_run(
         return spark.createDataFrame([], RUN_RECORD_SCHEMA).select(
             "export_id", "run_id", "curve_file", "standard_size", "status", "files_written", "run_at"
         )
+    return export_and_record(spark, tables, todo, records, out_dir, records_path)
+
+
+def export_and_record(
+    spark: SparkSession, tables: LabTables, todo: DataFrame, records: DataFrame, out_dir: str, records_path: str
+) -> DataFrame:
+    """Export the accepted exports in ``todo`` from all their lines, then append and return their run records."""
     run_at = spark.sql("SELECT current_timestamp() AS t").first()["t"]
     peaks = tables.peak_exports.join(todo.select("export_id"), "export_id", "left_semi")
     sub = Assay(LabTables(peaks, tables.export_files, tables.calibration_curves), accepted=todo)

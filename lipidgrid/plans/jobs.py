@@ -18,10 +18,10 @@ from lipidgrid.operators import peaks as P
 from lipidgrid.operators import quantify as Q
 from lipidgrid.operators import reports as R
 from lipidgrid.operators import validation as V
+from lipidgrid.plans import delivered
 from lipidgrid.plans import export as E
 from lipidgrid.plans import storage as S
 from lipidgrid.plans.assay import Assay
-from lipidgrid.plans.delivered import delivered_vs_current as compare_delivered
 from lipidgrid.plans.file_check import check_files
 from lipidgrid.sources import tables as T
 
@@ -322,6 +322,13 @@ def incremental_export_run(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
+def reprocess_late_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the files of exports that received lines after their last complete run."""
+    return delivered.reprocess_late_exports(
+        spark, T.LabTables.load(spark, data_dir), T.run_records(spark, data_dir),
+        out_dir or S.new_run_dir(spark, "reprocess_late_exports"))
+
+
 def _newest_only(a: Assay) -> Assay:
     """The same run over the newest accepted export of each batch alone."""
     newest = E.newest_exports(a.accepted).select("export_id")
@@ -365,7 +372,7 @@ def export_summary_by_instrument(spark: SparkSession, data_dir: str) -> DataFram
 def delivered_vs_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final amounts as last delivered beside what a run gives today."""
     a = Assay.from_dir(spark, data_dir)
-    return compare_delivered(a.tables, a.accepted, T.run_records(spark, data_dir))
+    return delivered.delivered_vs_current(a.tables, a.accepted, T.run_records(spark, data_dir))
 
 
 def aligned_study_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from labdata import tables
 from lipidgrid.operators import matrix as M
 from lipidgrid.plans import export as E
 from lipidgrid.plans.assay import Assay
+from lipidgrid.plans.delivered import reprocess_late_exports
+from lipidgrid.plans.log_table import LogTable
+from lipidgrid.sources.tables import LabTables
 
 CF = "c.csv"
 CURVES = [(CF, 1, "PC", "lg(area)=1lg(pmol)+2", "PC", 5.0)]
@@ -163,3 +166,40 @@ def test_newest_export_without_results_replaces_the_one_before(spark, tmp_path):
     assert [tuple(r)[:3] for r in first.collect()] == [(7, 1, "PC 1")]
     assert dict(first.dtypes)["batch_id"] == "bigint"
     assert E.merge_latest(spark, a.corrected_cells, a.accepted, path).collect() == []
+
+
+def test_log_holds_the_newest_rows_in_two_folders(spark, tmp_path):
+    table = LogTable(spark, str(tmp_path / "log"), "k bigint, v string", "k")
+    assert table.current().collect() == []
+    for i in range(4):
+        table.append(spark.createDataFrame([(k, f"v{i}") for k in range(i, 40)], "k bigint, v string"))
+        if i % 2:
+            table.compact()
+    want = {k: f"v{min(k, 3)}" for k in range(40)}
+    assert {r["k"]: r["v"] for r in table.current().collect()} == want
+    assert {p.name for p in (tmp_path / "log").glob("folder=*")} == {"folder=0", "folder=1"}
+
+
+def test_late_lines_bring_new_files(spark, tmp_path):
+    t = _lab(spark)
+    early, late = dt.datetime(2024, 12, 1), dt.datetime(2025, 2, 1)
+    records = spark.createDataFrame([
+        (1, 1, late, CF, 2.0, "succeeded", 5),          # all lines had arrived
+        (2, 2, early, CF, 2.0, "succeeded", 5),         # two lines came after it
+        (3, 3, early, CF, 2.0, "failed", 3),            # never delivered
+        (4, 4, early, CF, 9.0, "succeeded", 5),         # delivered with another mix size
+    ], RUN_SCHEMA)
+    out = str(tmp_path / "out")
+    first = {r["export_id"]: r for r in reprocess_late_exports(spark, t, records, out).collect()}
+    assert {e: (r["previous_run_id"], r["new_lines"]) for e, r in first.items()} == {2: (2, 2), 4: (4, 2)}
+    assert len({r["run_id"] for r in first.values()} - {1, 2, 3, 4}) == 2
+    assert {p.parent.name for p in (tmp_path / "out" / "files").glob("*/*.csv")} == {"export_id=2", "export_id=4"}
+    assert reprocess_late_exports(spark, t, records, out).collect() == []
+    # A line that arrives after everything, even after the new run, is new again.
+    more = spark.createDataFrame(
+        [(2, 9, "PC 1", "s7", "50", 1.0, "Unknown", dt.datetime(2100, 1, 1))], t.peak_exports.schema)
+    grown = LabTables(t.peak_exports.unionByName(more), t.export_files, t.calibration_curves)
+    again = reprocess_late_exports(spark, grown, records, out).collect()
+    assert [(r["export_id"], r["previous_run_id"], r["new_lines"]) for r in again] == [(2, first[2]["run_id"], 1)]
+    assert "s7" in next((tmp_path / "out" / "files").glob("export_id=2/*_01subset.csv")).read_text("utf-8")
+    assert reprocess_late_exports(spark, grown, records, out).collect() == []
