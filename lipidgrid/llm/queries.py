@@ -104,11 +104,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the chance that it is toxic, judged after the chance that it is of poor quality."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").where(~_held_out(5, 0)).select(
+    labels = _table(spark, data_dir, "labels").select(
         "doc_id", (F.col("quality") == 0).cast("int").alias("poor"), "toxic")
     chain = toxicity.fit(docs, labels, ["poor", "toxic"])
     return toxicity.with_toxicity(spark, docs, chain).select(
-        "doc_id", _held_out(5, 0).alias("held_out"), F.col("poor").alias("poor_score"), F.col("toxic").alias("score"),
+        "doc_id", F.col("poor").alias("poor_score"), F.col("toxic").alias("score"),
         (F.col("toxic") >= 0.5).cast("int").alias("toxic"))
 
 

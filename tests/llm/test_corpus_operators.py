@@ -269,6 +269,15 @@ def test_nearest_vectors_in_small_tables_and_beside_a_long_one(spark, count, lon
     assert len(truth & set(zip(found["query_id"], found["vec_id"]))) >= 0.9 * len(truth)
 
 
+def test_pipeline_of_empty_tables(spark, tmp_path):
+    import corpus_pipeline
+
+    for name, schema in (("documents", "doc_id long, text string, lang string, source string, n_chars long"),
+                         ("labels", "doc_id long, quality int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 def test_pipeline_stages(spark, tmp_path):
     import corpus_pipeline
 
