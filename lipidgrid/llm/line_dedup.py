@@ -13,14 +13,15 @@ A null text is one empty line.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import StringType
 
 from lipidgrid.llm.shared import bound_batches, mixed, staged
 
@@ -101,7 +102,7 @@ def line_digests(text: Column) -> Column:
     return F.transform(keys, lambda k: F.when(k != "", F.md5(k.cast("binary"))))
 
 
-def _hashes(digests: pd.Series) -> np.ndarray:
+def _hashes(digests: Iterable[str]) -> np.ndarray:
     """The first 64 bits of each hexadecimal digest."""
     return np.array([int(d[:16], 16) for d in digests], np.uint64)
 
@@ -214,16 +215,19 @@ class LineIndex:
             tables.setdefault(row[0], []).append(np.frombuffer(row[1], np.uint16).reshape(-1, SLOTS))
         sent, shards = self.spark.sparkContext.broadcast(tables), self.shards
 
-        @F.pandas_udf(BooleanType())
-        def held(digests: pd.Series) -> pd.Series:
-            at = np.array([int(d[16:24], 16) % shards for d in digests], int)
-            hashes, keep = _hashes(digests), np.zeros(len(digests), bool)
-            for shard in np.unique(at):
-                if shard in sent.value:
-                    keep[at == shard] = CuckooFilter(sent.value[shard]).contains(hashes[at == shard])
-            return pd.Series(keep)
-
-        return lines.where(held("digest"))
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filters = {shard: CuckooFilter(own) for shard, own in sent.value.items()}
+            for batch in batches:
+                digests = batch.column("digest").to_pylist()
+                at = np.array([int(d[16:24], 16) % shards for d in digests], int)
+                hashes, keep = _hashes(digests), np.zeros(len(digests), bool)
+                for shard in np.unique(at):
+                    if shard in filters:
+                        keep[at == shard] = filters[shard].contains(hashes[at == shard])
+                yield batch.filter(pa.array(keep))
+
+        # Arrow batches keep 64-bit ids whole, and only these columns are sent.
+        return lines.mapInArrow(probe, lines.schema)
 
     def clean(self, docs: DataFrame, keep_first: bool = False) -> DataFrame:
         """``docs`` without the lines that stand in at least ``min_docs`` documents.
