@@ -465,3 +465,22 @@ def aligned_study_results(latest: DataFrame, typed: DataFrame) -> DataFrame:
         "batch_id", "export_id", "variable", "filename", "pmol_es_is", "qc_pmol",
         (F.col("pmol_es_is") * F.col("target") / F.col("qc_pmol")).alias("aligned_pmol"),
     )
+
+
+def retention_time_outliers(typed: DataFrame, max_shift: float) -> DataFrame:
+    """Lines that eluted more than ``max_shift`` minutes away from their
+    compound's median retention time in the export.
+
+    ``typed`` are typed lines with ``rt``. Repeated deliveries of a line count
+    once; lines without a category or a finite time are left out. A group
+    holds one compound's injections of one export, so it stays small.
+    """
+    line = F.struct("line_no", "filename", "rt")
+    groups = typed.filter(F.col("category").isNotNull() & X.is_finite("rt")).groupBy("export_id", "variable").agg(
+        F.collect_set(line).alias("lines"))
+    times = groups.withColumn("times", F.array_sort("lines.rt"))
+    last = F.size("times") - 1
+    usual = (F.get("times", F.floor(last / 2).cast("int")) + F.get("times", F.ceil(last / 2).cast("int"))) / 2
+    return times.select("export_id", "variable", usual.alias("usual_rt"), F.inline("lines")).select(
+        "export_id", "line_no", "variable", "filename", "rt", "usual_rt", F.round(F.col("rt") - F.col("usual_rt"), 6).alias("shift")
+    ).filter(F.abs("shift") > max_shift)

@@ -200,6 +200,11 @@ def qc_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.qc_variation(a.corrected_cells, lines)
 
 
+def retention_time_outliers(spark: SparkSession, data_dir: str, max_shift: float = 0.1) -> DataFrame:
+    """Peaks that eluted away from their compound's usual retention time in the export."""
+    return R.retention_time_outliers(P.typed_lines(T.peak_exports(spark, data_dir), extra=("rt",)), max_shift)
+
+
 def late_lines(spark: SparkSession, data_dir: str, hours: float = 24.0) -> DataFrame:
     """Per export, lines that arrived over a day after the file was written, or before it."""
     return R.late_lines(T.peak_exports(spark, data_dir), T.export_files(spark, data_dir), hours)

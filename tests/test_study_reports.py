@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from labdata import T0, tables
+from lipidgrid.operators import peaks as P
 from lipidgrid.operators import reports as R
 from lipidgrid.plans import export as E
 from lipidgrid.plans.assay import Assay
@@ -61,3 +62,14 @@ def test_overview_counts_amounts_and_infinities_apart(spark):
     row = R.compound_overview(latest).first().asDict()
     assert row == {"variable": "PC 1", "batches": 2, "samples": 2, "inf_cells": 1, "mean_pmol": 2.0,
                    "min_pmol": 1.0, "max_pmol": 3.0, "median_pmol": 2.0}
+
+
+def test_retention_time_outliers(spark):
+    # Invented lines: (line_no, compound, rt); line 6 was delivered twice.
+    lines = [(1, "PC 1", 5.0), (2, "PC 1", 5.02), (3, "PC 1", 5.11), (4, "PC 1", 4.8), (5, "PC 1", None),
+             (6, "PC 2", 3.0), (6, "PC 2", 3.0), (7, "PC 2", 3.2), (8, " ", 9.0), (9, "PC 1", float("nan"))]
+    rows = [(1, n, c, "s1", "1", rt, "Unknown") for n, c, rt in lines]
+    peaks = spark.createDataFrame(
+        rows, "export_id long, line_no long, compound string, filename string, area string, rt double, sample_type string")
+    got = R.retention_time_outliers(P.typed_lines(peaks, extra=("rt",)), 0.1).collect()
+    assert [tuple(r) for r in got] == [(1, 4, "PC 1", "s1", 4.8, 5.01, -0.21)]
