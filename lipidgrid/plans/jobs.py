@@ -17,6 +17,7 @@ from lipidgrid.operators import matrix as M
 from lipidgrid.operators import peaks as P
 from lipidgrid.operators import quantify as Q
 from lipidgrid.operators import reports as R
+from lipidgrid.operators import study
 from lipidgrid.operators import validation as V
 from lipidgrid.plans import delivered
 from lipidgrid.plans import export as E
@@ -384,3 +385,43 @@ def aligned_study_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One study table of all batches' newest amounts, aligned by QC samples."""
     latest = latest_version_results(spark, data_dir)
     return R.aligned_study_results(latest, P.typed_lines(T.peak_exports(spark, data_dir), extra=("sample_type",)))
+
+
+def _aligned_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The aligned study results, written once for the steps that read them several times."""
+    aligned = aligned_study_results(spark, data_dir)
+    aligned.write.parquet(f"{out_dir}/aligned")
+    return spark.read.schema(aligned.schema).parquet(f"{out_dir}/aligned")
+
+
+def study_release(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  max_cv: float = 0.3, min_share: float = 0.8) -> DataFrame:
+    """Decide which analytes are reliable over the whole study, and write the
+    study table (``out_dir/study_table``) with only those."""
+    out_dir = out_dir or S.new_run_dir(spark, "study_release")
+    typed = P.typed_lines(T.peak_exports(spark, data_dir), extra=("sample_type",))
+    samples = study.study_samples(_aligned_table(spark, data_dir, out_dir), typed)
+    S.shared_root(spark)
+    verdicts = study.study_release(samples, max_cv, min_share).checkpoint()
+    samples.filter("is_study").join(verdicts.filter("released").select("variable"), "variable", "left_semi").select(
+        "batch_id", "filename", "variable", "aligned_pmol"
+    ).write.parquet(f"{out_dir}/study_table")
+    return verdicts
+
+
+def study_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All samples of the study on its two main axes of variation."""
+    return study.study_pca(_aligned_table(spark, data_dir, S.new_run_dir(spark, "study_pca")))
+
+
+def drift_corrected_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final amounts scaled to the QC injections measured around them."""
+    a = Assay.from_dir(spark, data_dir)
+    cells = a.result_cells.filter(F.col("matched") & ~F.col("is_standard"))
+    return study.drift_corrected_results(cells, P.typed_lines(a.tables.peak_exports, extra=("sample_type",)))
+
+
+def result_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak lines, standard lines and calibration lines behind every final amount."""
+    a = Assay.from_dir(spark, data_dir)
+    return study.result_provenance(a.corrected_terms, a.recoveries)

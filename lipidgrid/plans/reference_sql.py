@@ -614,3 +614,74 @@ FROM latest l
 LEFT JOIN levels v ON v.batch_id = l.batch_id AND v.variable IS NOT DISTINCT FROM l.variable
 LEFT JOIN targets t ON t.variable IS NOT DISTINCT FROM l.variable
 """
+
+DRIFT_CORRECTED_RESULTS_SQL = PRELUDE_SQL + r"""
+, sums AS (
+  SELECT export_id, variable, filename, avg(pmol_es_is) AS p, min(line_no) AS first_line FROM pairs GROUP BY ALL
+), cells AS (
+  SELECT export_id, variable, filename, CASE WHEN CAST(p AS VARCHAR) NOT IN ('nan', '-nan') THEN p END AS p,
+         row_number() OVER (PARTITION BY export_id, variable ORDER BY first_line) AS injection
+  FROM sums
+), points AS (
+  SELECT * FROM cells SEMI JOIN (SELECT export_id, filename FROM peak_exports WHERE sample_type = 'QC') q
+    USING (export_id, filename) WHERE p > 0 AND isfinite(p)
+), near AS (
+  SELECT c.export_id, c.variable, c.filename, c.injection, c.p, median(q.p) AS usual,
+         max(q.injection) FILTER (WHERE q.injection <= c.injection) AS i0,
+         arg_max(q.p, q.injection) FILTER (WHERE q.injection <= c.injection) AS p0,
+         min(q.injection) FILTER (WHERE q.injection >= c.injection) AS i1,
+         arg_min(q.p, q.injection) FILTER (WHERE q.injection >= c.injection) AS p1
+  FROM cells c LEFT JOIN points q ON q.export_id = c.export_id AND q.variable = c.variable GROUP BY ALL
+), levels AS (
+  SELECT *, CASE WHEN i0 < i1 THEN p0 + (injection - i0) / (i1 - i0) * (p1 - p0) ELSE coalesce(p0, p1) END AS qc_level
+  FROM near
+)
+SELECT export_id, variable, filename, injection, p AS pmol_es_is, qc_level, p * usual / qc_level AS drift_pmol FROM levels
+"""
+
+RESULT_PROVENANCE_SQL = PRELUDE_SQL + r"""
+, traced AS (
+  SELECT c.export_id, c.variable, c.filename, c.curve_file, c.line_no, c.curve_line,
+         r.line_no AS standard_line, r.curve_line AS standard_curve
+  FROM calibrated c LEFT JOIN recoveries r
+    ON r.export_id = c.export_id AND r.filename IS NOT DISTINCT FROM c.filename
+   AND r.component IS NOT DISTINCT FROM c.component
+  WHERE NOT c.is_standard
+), lists AS (
+  SELECT export_id, variable, filename, max(curve_file) AS curve_file,
+         list_sort(list_distinct(list(line_no))) AS peak_lines,
+         list_sort(list_distinct(list(standard_line))) AS standard_lines,
+         list_sort(list_distinct(list_concat(list(curve_line), list(standard_curve)))) AS curve_lines
+  FROM traced GROUP BY ALL
+), cells AS (
+  SELECT export_id, variable, filename, avg(pmol_es_is) AS p FROM pairs GROUP BY ALL
+)
+SELECT l.export_id, l.variable, l.filename,
+       CASE WHEN CAST(c.p AS VARCHAR) NOT IN ('nan', '-nan') THEN c.p END AS pmol_es_is,
+       l.curve_file, l.peak_lines, l.standard_lines, l.curve_lines
+FROM lists l JOIN cells c ON c.export_id = l.export_id AND c.variable = l.variable
+  AND c.filename IS NOT DISTINCT FROM l.filename
+"""
+
+STUDY_RELEASE_SQL = r"""
+WITH aligned AS (""" + ALIGNED_STUDY_RESULTS_SQL + r"""
+), qc AS (
+  SELECT DISTINCT export_id, filename FROM peak_exports WHERE sample_type = 'QC'
+), other AS (
+  SELECT DISTINCT export_id, filename FROM peak_exports WHERE sample_type IN ('QC', 'Blank')
+), study AS (
+  SELECT * FROM aligned ANTI JOIN other USING (export_id, filename) WHERE filename IS NOT NULL
+), variation AS (
+  SELECT variable, CASE WHEN avg(aligned_pmol) <> 0 THEN stddev_samp(aligned_pmol) / avg(aligned_pmol) END AS qc_cv
+  FROM aligned SEMI JOIN qc USING (export_id, filename) WHERE isfinite(aligned_pmol) GROUP BY ALL
+), detections AS (
+  SELECT variable, count(*) AS detected FROM study WHERE pmol_es_is > 0 AND isfinite(pmol_es_is) GROUP BY ALL
+), counts AS (
+  SELECT b.variable, count(DISTINCT (s.batch_id, s.filename)) FILTER (WHERE s.batch_id IS NOT NULL) AS samples
+  FROM (SELECT DISTINCT batch_id, variable FROM aligned) b
+  LEFT JOIN (SELECT DISTINCT batch_id, filename FROM study) s ON s.batch_id = b.batch_id GROUP BY ALL
+)
+SELECT c.variable, v.qc_cv, c.samples, coalesce(d.detected, 0) AS detected,
+       coalesce(v.qc_cv <= 0.3 AND coalesce(d.detected, 0) >= 0.8 * c.samples AND c.samples > 0, false) AS released
+FROM counts c LEFT JOIN variation v USING (variable) LEFT JOIN detections d USING (variable)
+"""

@@ -52,6 +52,9 @@ CASES = [
     ("export_summary_by_instrument", R.EXPORT_SUMMARY_BY_INSTRUMENT_SQL),
     ("delivered_vs_current", R.DELIVERED_VS_CURRENT_SQL),
     ("aligned_study_results", R.ALIGNED_STUDY_RESULTS_SQL),
+    ("drift_corrected_results", R.DRIFT_CORRECTED_RESULTS_SQL),
+    ("result_provenance", R.RESULT_PROVENANCE_SQL),
+    ("study_release", R.STUDY_RELEASE_SQL),
 ]
 
 
