@@ -25,8 +25,9 @@ from lipidgrid.llm.components import components
 from lipidgrid.llm.shared import bound_batches, mixed, slices, staged
 from lipidgrid.llm.shingles import shingle_hashes, word_hashes
 
-#: Shingles of one block of documents; two blocks meet in a task.
-BLOCK_SHINGLES = 200_000
+#: Size of one block of texts; two blocks meet in a task. A text counts as its
+#: shingles and ``TEXT_SIZE`` more, which also bounds the number of short texts.
+BLOCK_SIZE, TEXT_SIZE = 200_000, 20
 
 
 def prefix_length(threshold: float, trees: int, recall: float, longest: int = 16) -> int:
@@ -75,58 +76,54 @@ def _shingled(n: int):
     return run
 
 
-def _spread(near: np.ndarray) -> np.ndarray:
-    """Component number of each row of a symmetric boolean matrix."""
-    label = np.full(len(near), -1)
-    for start in range(len(near)):
-        if label[start] < 0:
-            reached = np.zeros(len(near), bool)
-            reached[start] = fresh = True
-            front = reached.copy()
-            while fresh:
-                front = near[front].any(axis=0) & ~reached
-                reached |= front
-                fresh = front.any()
-            label[reached] = start
-    return label
+def _links(group: pd.DataFrame, across: bool, threshold: float) -> pd.DataFrame:
+    """Links of each text of a candidate group, and the first text it is connected to.
+
+    Memory grows with the texts and their shingles, not with the links.
+    """
+    prefixes, block = np.stack(group["prefixes"].to_numpy()), group["block"].to_numpy()
+    size, copies = group["shingles"].map(len).to_numpy(), group["copies"].to_numpy()
+    _, flat = np.unique(np.concatenate(group["shingles"].to_numpy()), return_inverse=True)
+    ends = np.cumsum(size)
+    starts, marked = ends - size, np.zeros(len(flat), bool)
+    label, links = np.arange(len(group)), np.zeros(len(group), np.int64)
+    for i in range(len(group) - 1):
+        rest = slice(i + 1, None)
+        meets = (prefixes[rest] == prefixes[i]).any(axis=1)
+        meets &= np.minimum(size[rest], size[i]) >= threshold * np.maximum(size[rest], size[i])
+        if across:
+            meets &= block[rest] != block[i]
+        others = np.flatnonzero(meets) + i + 1
+        if not len(others):
+            continue
+        own = flat[starts[i]:ends[i]]
+        marked[own] = True
+        if len(others) < 16:
+            common = np.array([marked[flat[starts[j]:ends[j]]].sum() for j in others])
+        else:
+            common = np.add.reduceat(marked[flat[starts[i + 1]:]], starts[rest] - starts[i + 1], dtype=np.int64)
+            common = common[others - i - 1]
+        marked[own] = False
+        alike = others[common >= threshold * (size[i] + size[others] - common) - 1e-9]
+        links[i] += copies[alike].sum()
+        links[alike] += copies[i]
+        joined = np.unique(label[np.append(alike, i)])
+        if len(joined) > 1:
+            label[np.isin(label, joined)] = joined[0]
+    digests = group["digest"].to_numpy()
+    return pd.DataFrame({"digest": digests, "n_links": links, "near": digests[label]})[links > 0]
 
 
 def _verified(threshold: float):
-    """Links and component of each document of one pair of blocks."""
-
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("digest").reset_index(drop=True)
-        prefixes, block = np.stack(group["prefixes"]), group["block"].to_numpy()
-        size, copies = group["shingles"].map(len).to_numpy(), group["copies"].to_numpy()
-        flat = np.concatenate(group["shingles"])
-        _, flat = np.unique(flat, return_inverse=True)
-        ends = np.cumsum(size)
-        starts, marked = ends - size, np.zeros(len(flat), bool)
-        across, near = group["low"].iloc[0] != group["high"].iloc[0], np.zeros((len(group),) * 2, bool)
-        for i in range(len(group) - 1):
-            rest = slice(i + 1, None)
-            meets = (prefixes[rest] == prefixes[i]).any(axis=1)
-            meets &= np.minimum(size[rest], size[i]) >= threshold * np.maximum(size[rest], size[i])
-            if across:
-                meets &= block[rest] != block[i]
-            others = np.flatnonzero(meets) + i + 1
-            if not len(others):
-                continue
-            own = flat[starts[i]:ends[i]]
-            marked[own] = True
-            if len(others) < 16:
-                common = np.array([marked[flat[starts[j]:ends[j]]].sum() for j in others])
-            else:
-                common = np.add.reduceat(marked[flat[starts[i + 1]:]], starts[rest] - starts[i + 1], dtype=np.int64)
-                common = common[others - i - 1]
-            marked[own] = False
-            alike = others[common >= threshold * (size[i] + size[others] - common) - 1e-9]
-            near[i, alike] = near[alike, i] = True
-        label = _spread(near)
-        found = near.any(axis=1)
-        return pd.DataFrame({
-            "digest": group["digest"], "n_links": near @ copies, "near": group["digest"].to_numpy()[label],
-        })[found]
+    """Links and component of each document of one pair of blocks.
+
+    A pack of small candidate groups is verified group by group.
+    """
+
+    def run(pack: pd.DataFrame) -> pd.DataFrame:
+        across = pack["low"].iloc[0] != pack["high"].iloc[0]
+        groups = pack.drop_duplicates("digest").groupby("root", sort=False)
+        return pd.concat([_links(group, across, threshold) for _, group in groups], ignore_index=True)
 
     return run
 
@@ -163,22 +160,25 @@ def similar_groups(
     ).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "copies")
     size = signed.groupBy("digest").agg(F.max("n_shingles").alias("n_shingles"), F.first("prefixes").alias("prefixes"))
     nodes = staged(spark, reach.withColumnRenamed("node", "digest").join(size, "digest").join(copies, "digest"), "met")
-    total = nodes.groupBy("root").agg(F.sum("n_shingles").alias("total"))
-    small = total.where(F.col("total") <= BLOCK_SHINGLES).agg(F.sum("total")).first()[0] or 0
-    packs = 1 + int(small) // BLOCK_SHINGLES
-    parts = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
+    total = nodes.groupBy("root").agg(F.sum(F.col("n_shingles") + TEXT_SIZE).alias("total"))
+    small = total.where(F.col("total") <= BLOCK_SIZE).agg(F.sum("total")).first()[0] or 0
+    packs = 1 + int(small) // BLOCK_SIZE
+    parts = F.ceil(F.col("total") / BLOCK_SIZE).cast("int")
     placed = (
         nodes.join(total, "root").withColumn("parts", parts)
         .withColumn("pack", F.when(F.col("parts") > 1, F.col("root")).otherwise(
             F.pmod(F.xxhash64("root"), F.lit(packs)).cast("string")))
         .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int"))
-        .select("digest", "first_id", "copies", "prefixes", "pack", "parts", "block")
+        .select("digest", "first_id", "copies", "prefixes", "root", "pack", "parts", "block")
     )
     shingled = (
         texts.join(placed, (texts["digest"] == placed["digest"]) & texts["doc_id"].eqNullSafe(placed["first_id"]))
-        .select(placed["digest"], "text", "copies", "prefixes", "pack", "parts", "block")
+        .select(placed["digest"], "text", "copies", "prefixes", "root", "pack", "parts", "block")
+    )
+    schema = (
+        "digest string, copies long, prefixes array<long>, root string, pack string, parts int, block int, "
+        "shingles array<long>"
     )
-    schema = "digest string, copies long, prefixes array<long>, pack string, parts int, block int, shingles array<long>"
     pairs = (
         shingled.mapInPandas(_shingled(shingle_words), schema)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

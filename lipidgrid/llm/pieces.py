@@ -29,8 +29,9 @@ from lipidgrid.llm.shared import bound_batches, numbered, slices
 SPACE = "▁"
 PRE_TOKENS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 NEVER = float("-inf")
-#: Words and pairs of pieces that a task remembers between batches.
-CACHED_WORDS, CACHED_PAIRS = 100_000, 300_000
+#: Words and pairs of pieces that a task remembers between batches. Words are
+#: kept in two halves of this size, so those that recur outlive the rare ones.
+CACHED_WORDS, CACHED_PAIRS = 200_000, 300_000
 
 
 class Vocabulary:
@@ -69,9 +70,12 @@ class Vocabulary:
 
 def _common(a: str, b: str) -> int:
     """Length of the common prefix."""
-    if b.startswith(a):
-        return len(a)
-    return next(i for i, (x, y) in enumerate(zip(a, b)) if x != y)
+    n = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        n += 1
+    return n
 
 
 class Lattice:
@@ -82,6 +86,7 @@ class Lattice:
         self.apart: dict[tuple[str, str], bool] = {}
         self.ids = {piece: [i] for piece, i in vocabulary.ids.items()}
         self.known: dict[str, dict[str, object]] = {"encode": {}, "count": {}}
+        self.older: dict[str, dict[str, object]] = {"encode": {}, "count": {}}
 
     def _merged(self, text: str) -> list[str]:
         """``text`` after all merges, best-scored and then leftmost pair first."""
@@ -118,8 +123,12 @@ class Lattice:
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 # Exactly one piece fits. Often it is the one before with one more letter.
-                guess = end - 1 - len(last[-1])
-                for start in (guess, *range(end - 1, max(-1, end - 1 - longest), -1)):
+                start = end - 1 - len(last[-1])
+                piece = word[start:end]
+                if piece in known and apart.get((last[start], piece)):
+                    last.append(piece)
+                    continue
+                for start in range(end - 1, max(-1, end - 1 - longest), -1):
                     piece = word[start:end]
                     if piece in known or end - start == 1:
                         fits = apart.get((last[start], piece))
@@ -166,14 +175,16 @@ class Lattice:
         No piece joins a letter with the stops after it, so a word and its
         stops are looked up apart.
         """
-        known, stops = self.known[what], self.vocabulary.stops
-        if len(known) > CACHED_WORDS:
-            known.clear()
+        if len(self.known[what]) > CACHED_WORDS:
+            self.older[what], self.known[what] = self.known[what], {}
+        known, older, stops = self.known[what], self.older[what], self.vocabulary.stops
         cut = [
             (w[:n], w[n:]) if w[-1] in stops and (n := len(w.rstrip(stops))) and w[n - 1].isalpha() else (w, "")
             for w in words
         ]
-        known.update(getattr(self, what)({part for pair in cut for part in pair if part not in known}))
+        new = {part for pair in cut for part in pair if part not in known}
+        known.update((part, older[part]) for part in new & older.keys())
+        known.update(getattr(self, what)(new - older.keys()))
         return [known[a] + known[b] if b else known[a] for a, b in cut]
 
 

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -294,3 +295,17 @@ def test_pipeline_stages(spark, tmp_path):
     kept = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(range(60)) <= set(kept) and not set(kept) & {60, 61, *range(70, 110)}
     assert "footer line" not in kept[3]["text"] and len(kept[3]["ids"]) > 60
+
+
+def test_links_of_many_short_texts_need_no_square_matrix():
+    # Four groups of a thousand texts that each have one shingle of their own.
+    n = 4_000
+    shingles = [np.array([10 * (i // 1000) + k for k in range(9)] + [10 * i + 10**6]) for i in range(n)]
+    pack = pd.DataFrame({
+        "digest": [f"{i:05d}" for i in range(n)], "copies": 1, "prefixes": [np.arange(4)] * n,
+        "root": [str(i // 1000) for i in range(n)], "block": 0, "low": 0, "high": 0, "shingles": shingles})
+    tracemalloc.start()
+    got = jaccard_join._verified(0.8)(pack)
+    assert tracemalloc.get_traced_memory()[1] < n * n
+    tracemalloc.stop()
+    assert len(got) == n and set(got["n_links"]) == {999} and got["near"].nunique() == 4
