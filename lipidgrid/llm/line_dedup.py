@@ -62,9 +62,20 @@ class CuckooFilter:
 
     def insert(self, hashes: np.ndarray) -> None:
         table = self.tables[-1]
-        marks, first, second = self._places(table, hashes)
-        for mark, *places in zip(marks, first.astype(int), second.astype(int)):
-            self._insert(mark, places)
+        marks, *places = self._places(table, hashes)
+        places, left = [p.astype(int) for p in places], np.arange(len(hashes))
+        # Free slots are dealt out for all hashes at once; only what finds none moves others.
+        for place in places:
+            left = left[np.argsort(place[left], kind="stable")]
+            at = place[left]
+            turn = np.arange(len(at)) - np.searchsorted(at, at)
+            taken = table[at] != 0
+            fits = turn < SLOTS - taken.sum(axis=1)
+            slots = np.argsort(taken, axis=1, kind="stable")[fits, turn[fits]]
+            table[at[fits], slots] = marks[left[fits]]
+            left = left[~fits]
+        for i in left:
+            self._insert(marks[i], [int(place[i]) for place in places])
 
     def _insert(self, mark: np.uint16, places: list[int]) -> None:
         table = self.tables[-1]
@@ -98,13 +109,32 @@ def line_digests(text: Column) -> Column:
     """Digest of each line's key, in line order; null for lines with an empty key."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    keys = F.transform(lines, lambda x: F.translate(F.btrim(x, F.lit(" \t\n\x0b\f\r")), upper, lower))
-    return F.transform(keys, lambda k: F.when(k != "", F.md5(k.cast("binary"))))
+    keys = F.transform(lines, lambda x: F.btrim(x, F.lit(" \t\n\x0b\f\r")))
 
+    def lowered(k: Column) -> Column:
+        # Lines of ASCII alone take the faster function, which gives the same there.
+        return F.when(F.octet_length(k) == F.char_length(k), F.lower(k)).otherwise(F.translate(k, upper, lower))
 
-def _hashes(digests: Iterable[str]) -> np.ndarray:
-    """The first 64 bits of each hexadecimal digest."""
-    return np.array([int(d[:16], 16) for d in digests], np.uint64)
+    return F.transform(keys, lambda k: F.when(k != "", F.md5(lowered(k).cast("binary"))))
+
+
+def _halves(digests: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last 64 bits of each hexadecimal digest."""
+    both = np.frombuffer(bytes.fromhex("".join(digests)), ">u8").astype(np.uint64).reshape(-1, 2)
+    return both[:, 0], both[:, 1]
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.Table]:
+    """Small Arrow batches put together to tables of about ``rows`` rows."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= rows:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _changed_filters(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,7 +164,7 @@ def _changed_filters(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     current = CuckooFilter((current.tables if current else []) + tables)
                     continue
                 current = current or CuckooFilter(expected=int(part["expected"].iloc[0]))
-                (current.delete if kind == 1 else current.insert)(_hashes(part["digest"]))
+                (current.delete if kind == 1 else current.insert)(_halves(part["digest"])[0])
     if current is not None:
         yield stored()
 
@@ -174,7 +204,8 @@ class LineIndex:
         return self._updated(docs, -1)
 
     def _updated(self, docs: DataFrame, sign: int) -> LineIndex:
-        new = docs.select(F.explode(F.array_distinct(line_digests(F.col("text")))).alias("digest")).where(
+        # The outer form keeps Spark from filtering by the array first, which would work out all digests again.
+        new = docs.select(F.explode_outer(F.array_distinct(line_digests(F.col("text")))).alias("digest")).where(
             F.col("digest").isNotNull()
         )
         change = self.counts.select("digest", F.lit(0).alias("change"), "n_docs").unionByName(
@@ -217,14 +248,13 @@ class LineIndex:
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filters = {shard: CuckooFilter(own) for shard, own in sent.value.items()}
-            for batch in batches:
-                digests = batch.column("digest").to_pylist()
-                at = np.array([int(d[16:24], 16) % shards for d in digests], int)
-                hashes, keep = _hashes(digests), np.zeros(len(digests), bool)
-                for shard in np.unique(at):
-                    if shard in filters:
-                        keep[at == shard] = filters[shard].contains(hashes[at == shard])
-                yield batch.filter(pa.array(keep))
+            for table in _gathered(batches):
+                hashes, rest = _halves(table.column("digest").to_pylist())
+                at, keep = (rest >> np.uint64(32)) % np.uint64(shards), np.zeros(len(hashes), bool)
+                for shard, own in filters.items():
+                    of_shard = np.flatnonzero(at == shard)
+                    keep[of_shard] = own.contains(hashes[of_shard])
+                yield from table.filter(pa.array(keep)).to_batches()
 
         # Arrow batches keep 64-bit ids whole, and only these columns are sent.
         return lines.mapInArrow(probe, lines.schema)
@@ -243,7 +273,7 @@ class LineIndex:
         digest_of_text = F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
         lines = docs.select(
             digest_of_text.alias("text_digest"), *(["doc_id"] if keep_first else []),
-            F.posexplode(line_digests(F.col("text"))).alias("pos", "digest"),
+            F.posexplode_outer(line_digests(F.col("text"))).alias("pos", "digest"),
         ).where(F.col("digest").isNotNull())
         shared = self.counts.where(F.col("n_docs") >= self.min_docs).select("digest")
         found = self._suspects(lines).join(shared, "digest")

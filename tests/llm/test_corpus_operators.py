@@ -63,6 +63,16 @@ def test_cuckoo_filter_forgets_what_is_deleted():
     assert found.contains(hashes[2000:]).all() and found.contains(hashes[:2000]).mean() < 0.01
 
 
+def test_cuckoo_filter_takes_many_hashes_at_once(monkeypatch):
+    hashes = np.random.default_rng(5).integers(0, 2**64, 20_000, dtype=np.uint64)
+    found, alone = line_dedup.CuckooFilter(expected=2 * len(hashes)), []
+    insert = line_dedup.CuckooFilter._insert
+    monkeypatch.setattr(line_dedup.CuckooFilter, "_insert", lambda self, *a: (alone.append(1), insert(self, *a)))
+    found.insert(hashes)
+    assert found.contains(hashes).all()
+    assert len(alone) < len(hashes) / 20
+
+
 def test_line_dedup_is_reversible(spark):
     first = spark.createDataFrame([(1, "Shared \nown one\n"), (2, " shared\nown two"), (3, None)], "doc_id int, text string")
     more = spark.createDataFrame([(4, "shared\nown one"), (5, "own two")], "doc_id int, text string")
