@@ -31,3 +31,9 @@ def _plan(df) -> str:
 
 def test_lines_are_moved_once_for_all_cells(assay):
     assert len(re.findall(r"Exchange hashpartitioning\(", _plan(assay.result_cells).split("InMemoryRelation")[0])) == 1
+
+
+def test_the_dense_grid_is_not_moved(assay):
+    dense = M.dense_cells(assay.cells_long, assay.compound_axis, assay.sample_axis)
+    assert "Exchange" not in _plan(dense).split("Generate posexplode")[0]
+    assert dense.count() == 3 * 2 + 1 + 2 + 1 + 1
