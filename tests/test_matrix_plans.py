@@ -37,3 +37,9 @@ def test_the_dense_grid_is_not_moved(assay):
     dense = M.dense_cells(assay.cells_long, assay.compound_axis, assay.sample_axis)
     assert "Exchange" not in _plan(dense).split("Generate posexplode")[0]
     assert dense.count() == 3 * 2 + 1 + 2 + 1 + 1
+
+
+def test_a_wide_table_needs_no_expression_per_sample(assay):
+    wide = M.wide_matrix(assay.cells_long, assay.compound_axis, assay.sample_axis, 1, M.RAW_SUFFIX)
+    assert "pivotfirst" not in _plan(wide)
+    assert [tuple(r) for r in wide.collect()] == [("PC 1", 0.0, None), ("PC ISTD", 10.0, None), (None, None, 20.0)]
