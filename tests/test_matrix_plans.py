@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from labdata import tables
 from lipidgrid.operators import joins
@@ -33,6 +34,26 @@ def test_lines_are_moved_once_for_all_cells(assay):
     assert len(re.findall(r"Exchange hashpartitioning\(", _plan(assay.result_cells).split("InMemoryRelation")[0])) == 1
 
 
+def _exchanges(df) -> int:
+    """Shuffles on the way of the lines, without those of cached or joined tables."""
+    return len(re.findall(r"Exchange hashpartitioning\(", _plan(df).split("InMemoryRelation")[0]))
+
+
+def test_an_ordinary_export_is_laid_out_where_its_lines_are(assay):
+    assert _exchanges(assay.whole_rows) == 1
+    assert _exchanges(M.file_lines(assay.whole_rows)) == 1
+
+
+@pytest.mark.parametrize("whole", [0, M.WHOLE_LINES])
+def test_exports_of_any_size_give_the_same_matrices(assay, monkeypatch, whole):
+    monkeypatch.setattr(M, "WHOLE_LINES", whole)
+    assert assay.whole_exports.count() == (whole > 0)
+    raw = assay.dense_cells.filter(F.col("suffix") == M.RAW_SUFFIX).orderBy("row_rank", "col_rank")
+    assert [tuple(r)[2:] for r in raw.collect()] == [
+        (1, 1, "PC 1", "s1", 0.0), (1, 2, "PC 1", None, None), (2, 1, "PC ISTD", "s1", 10.0),
+        (2, 2, "PC ISTD", None, None), (3, 1, None, "s1", None), (3, 2, None, None, 20.0)]
+
+
 def test_the_dense_grid_is_not_moved(assay):
     dense = M.dense_cells(assay.cells_long, assay.compound_axis, assay.sample_axis)
     assert "Exchange" not in _plan(dense).split("Generate posexplode")[0]
