@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.ml.feature import PCA, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lipidgrid.functions import expressions as X
@@ -57,32 +57,27 @@ def _union(lists: str) -> F.Column:
     return F.array_sort(F.array_distinct(F.flatten(F.collect_list(lists))))
 
 
-def result_provenance(terms: DataFrame, recoveries: DataFrame) -> DataFrame:
+def result_provenance(rows: DataFrame) -> DataFrame:
     """The peak, standard and calibration lines behind every corrected cell.
 
-    ``terms`` are calibrated analyte rows with their pair sums. Standards are
-    gathered once per sample and component and joined to the cells, not to
-    single lines. Repeated deliveries of a line are listed once.
+    ``rows`` are calibrated lines with their pair terms, standards included,
+    which lie together by sample. Standards are listed once per sample and
+    component, where they are. Repeated deliveries of a line are listed once.
     """
-    standards = recoveries.groupBy(*[F.col(k).alias(f"s_{k}") for k in SAMPLE_KEYS]).agg(
-        F.collect_set("line_no").alias("standard_lines"), F.collect_set("curve_line").alias("standard_curves")
-    )
-    parts = terms.groupBy(*CELL_KEYS, "component").agg(
-        F.max("curve_file").alias("curve_file"),
-        F.sum("pair_sum").alias("s"), F.sum("pair_count").alias("n"),
-        F.collect_set("line_no").alias("peak_lines"), F.collect_set("curve_line").alias("peak_curves"),
-    )
-    same = [F.col(k).eqNullSafe(F.col(f"s_{k}")) for k in SAMPLE_KEYS]
-    paired = parts.join(standards, same[0] & same[1] & same[2], "left")
-    # collect_list leaves out the NULL lists of samples without a standard.
-    cells = paired.groupBy(*CELL_KEYS).agg(
-        X.nan_to_null(F.sum("s") / F.nullif(F.sum("n"), F.lit(0))).alias("pmol_es_is"),
+    paired = Window.partitionBy(*SAMPLE_KEYS)
+
+    def standards(column: str) -> Column:
+        return F.collect_set(F.when(F.col("is_standard"), F.col(column))).over(paired)
+
+    analytes = rows.withColumns(
+        {"standard_lines": standards("line_no"), "standard_curves": standards("curve_line")}
+    ).filter(~F.col("is_standard"))
+    cells = analytes.groupBy(*CELL_KEYS).agg(
+        X.nan_to_null(F.sum("pair_sum") / F.nullif(F.sum("pair_count"), F.lit(0))).alias("pmol_es_is"),
         F.max("curve_file").alias("curve_file"),
-        _union("peak_lines").alias("peak_lines"),
+        F.array_sort(F.collect_set("line_no")).alias("peak_lines"),
         _union("standard_lines").alias("standard_lines"),
-        F.array_union(
-            F.flatten(F.collect_list("peak_curves")), F.flatten(F.collect_list("standard_curves"))
-        ).alias("curve_lines"),
+        F.array_union(F.collect_set("curve_line"), F.flatten(F.collect_set("standard_curves"))).alias("curve_lines"),
     )
     return cells.withColumn("curve_lines", F.array_sort("curve_lines"))
 

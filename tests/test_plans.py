@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from lipidgrid.operators import joins as J
 from lipidgrid.plans import jobs
 
 
@@ -35,3 +36,18 @@ def test_scan_reads_only_needed_columns(spark, sf0001, capsys):
     for s in peak_scans:
         cols = {c.split(":")[0] for c in s.split(",")}
         assert cols <= {"export_id", "line_no", "compound", "filename", "area"}, cols
+
+
+def test_tasks_grow_with_the_lines(spark):
+    rows = spark.range(10)
+    assert J.deal(rows, 100 * J.LINES_PER_TASK, "id").rdd.getNumPartitions() == 100
+    assert J.deal(rows, 10, "id").rdd.getNumPartitions() <= 8
+
+
+@pytest.mark.parametrize("name", ["result_provenance"])
+def test_cells_are_made_where_their_sample_lies(spark, sf0001, capsys, name):
+    text = plan_text(getattr(jobs, name)(spark, sf0001), capsys)
+    moved = re.findall(r"hashpartitioning\((.*?), \d+\)", text)
+    by_line_keys = [re.sub(r"#\d+L?", "", m) for m in moved if "export_id" in m and "curve_file" not in m]
+    assert by_line_keys and set(by_line_keys) == {"export_id, filename"}
+    assert "SortMergeJoin" not in text
