@@ -165,8 +165,8 @@ def test_corrected_equals_pairwise_on_random_tables(spark):
          (CF, 3, None, "lg(area)=2lg(pmol)+1", "C, A", 3.0)],
     )
     a = Assay(t)
-    got = _cells(a.corrected_cells, "pmol_es_is")
-    want = _cells(_brute_corrected(a), "pmol_es_is")
+    got = _cells_with_export(a.corrected_cells)
+    want = _cells_with_export(_brute_corrected(a))
     assert got.keys() == want.keys()
     for k in want:
         g, w = got[k], want[k]

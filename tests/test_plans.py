@@ -44,7 +44,7 @@ def test_tasks_grow_with_the_lines(spark):
     assert J.deal(rows, 10, "id").rdd.getNumPartitions() <= 8
 
 
-@pytest.mark.parametrize("name", ["result_provenance"])
+@pytest.mark.parametrize("name", ["corrected_cells", "class_totals", "top_compounds_per_sample", "result_provenance"])
 def test_cells_are_made_where_their_sample_lies(spark, sf0001, capsys, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001), capsys)
     moved = re.findall(r"hashpartitioning\((.*?), \d+\)", text)
