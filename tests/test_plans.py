@@ -51,3 +51,8 @@ def test_cells_are_made_where_their_sample_lies(spark, sf0001, capsys, name):
     by_line_keys = [re.sub(r"#\d+L?", "", m) for m in moved if "export_id" in m and "curve_file" not in m]
     assert by_line_keys and set(by_line_keys) == {"export_id, filename"}
     assert "SortMergeJoin" not in text
+
+
+def test_blanks_are_subtracted_from_cells_computed_once(spark, sf0001, capsys):
+    text = plan_text(jobs.blank_subtraction(spark, sf0001), capsys)
+    assert len([s for s in re.findall(r"ReadSchema: struct<([^>]*)>", text) if "compound:" in s]) == 1
