@@ -53,6 +53,10 @@ def test_cells_are_made_where_their_sample_lies(spark, sf0001, capsys, name):
     assert "SortMergeJoin" not in text
 
 
+def test_replicates_move_lines_once(spark, sf0001, capsys):
+    assert plan_text(jobs.replicate_peaks(spark, sf0001), capsys).count("hashpartitioning(") == 1
+
+
 def test_blanks_are_subtracted_from_cells_computed_once(spark, sf0001, capsys):
     text = plan_text(jobs.blank_subtraction(spark, sf0001), capsys)
     assert len([s for s in re.findall(r"ReadSchema: struct<([^>]*)>", text) if "compound:" in s]) == 1
