@@ -112,3 +112,12 @@ def test_header_names(spark):
 
 def test_strip_keeps_inner_space(spark):
     assert one(spark, X.strip_ws(F.col("v")), "\t Chol ester　") == "Chol ester"
+
+
+def test_category_ends_at_any_white_space(spark):
+    chars = [chr(i) for i in range(1, 0x10000) if not 0xD800 <= i < 0xE000]
+    rows = spark.createDataFrame([(c, f"{c}a{c}b") for c in chars], "c string, v string")
+    got = dict(map(tuple, rows.select("c", X.category("v")).collect()))
+    assert got == {c: "a" if c.isspace() else f"{c}a{c}b" for c in chars}
+    stripped = dict(map(tuple, rows.select("c", X.strip_ws("v")).collect()))
+    assert stripped == {c: f"a{c}b" if c.isspace() else f"{c}a{c}b" for c in chars}
