@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from labdata import files, peaks
 from lipidgrid.operators import joins as J
+from lipidgrid.plans import export as E
 from lipidgrid.plans import jobs
 
 
@@ -60,3 +62,15 @@ def test_replicates_move_lines_once(spark, sf0001, capsys):
 def test_blanks_are_subtracted_from_cells_computed_once(spark, sf0001, capsys):
     text = plan_text(jobs.blank_subtraction(spark, sf0001), capsys)
     assert len([s for s in re.findall(r"ReadSchema: struct<([^>]*)>", text) if "compound:" in s]) == 1
+
+
+def test_lines_of_some_exports_are_picked_in_place(spark, capsys):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        own = E.lines_of(peaks(spark, [(1, 1, "PC 1", "s", "1"), (2, 1, "PC 1", "s", "1")]), files(spark, [(2, "c", 1.0)]))
+        text = plan_text(own, capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "BroadcastHashJoin" in text and "hashpartitioning(" not in text
+    assert [r["export_id"] for r in own.collect()] == [2]
